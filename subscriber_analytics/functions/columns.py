@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from ..schema import MONEY, TOTAL
 
-ZERO = F.lit(0).cast(MONEY)
 
 # Case- and accent-insensitive comparison, used where names must merge.
 FOLDED = "UNICODE_CI_AI"
 
 
+def zero() -> Column:
+    """0 as a money value, so CASE branches keep the decimal(10,2) type."""
+    return F.lit(0).cast(MONEY)
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -33,7 +37,7 @@ def is_value(c: str | Column, value: str) -> Column:
 
 def final_amount(total: str | Column = "total_amount", discount: str | Column = "discount_amount") -> Column:
     """A bill's final amount: total minus discount, NULL read as 0 (decimal(11,2))."""
-    return F.coalesce(col(total), ZERO) - F.coalesce(col(discount), ZERO)
+    return F.coalesce(col(total), zero()) - F.coalesce(col(discount), zero())
 
 
 def as_total(c: str | Column) -> Column:
@@ -47,7 +51,7 @@ def typed_amount(usage_type: str, type_col: str | Column = "usage_type", amount:
     Summing this gives the per-type total in which a NULL amount adds nothing and a
     total whose every input is NULL is NULL.
     """
-    return F.when(is_value(type_col, usage_type), col(amount)).otherwise(ZERO)
+    return F.when(is_value(type_col, usage_type), col(amount)).otherwise(zero())
 
 
 def whole_hours(start: str | Column, end: str | Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import final_amount, norm, part_of_day, weekday_name
 from ..operators.ids import number_in_order
-from ..schema import BASE_TABLES, LOAD_TIME, NULL, SNAPSHOT_TABLE, TABLES
+from ..schema import BASE_TABLES, LOAD_TIME, LONG, NULL, SNAPSHOT_TABLE, TABLES
 from ..sources.runlog import RunLog
 from ..sources.tables import Tables, read_table, table_path
 from . import integrity
@@ -159,7 +159,7 @@ def posted_ledger(stored: DataFrame, log_path: str) -> DataFrame:
 
 def rejected_ledger_rows(spark: SparkSession, log_path: str, order_col: str = "batch_seq") -> DataFrame:
     """Rows set aside by committed postings, with the ids they were assigned."""
-    schema = TABLES["ledger"].struct().add(order_col, "bigint")
+    schema = TABLES["ledger"].struct().add(order_col, LONG)
     return RunLog(spark, log_path).rows("rejected", schema)
 
 
