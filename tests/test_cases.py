@@ -276,3 +276,16 @@ def test_time_dimension_labels(spark, make):
     got = [(r.day_of_week, r.part_of_day) for r in load.build_time_dimension(make("time_dim", times)).orderBy("time_id").collect()]
     assert got == [("Monday", "night"), ("Monday", "morning"), ("Monday", "afternoon"), ("Monday", "evening"),
                    ("Monday", "night"), (None, None)]
+
+
+def test_active_elements_by_city(spark, make):
+    from subscriber_analytics.plans import network
+
+    geo = [(1, "Oslo", "A"), (2, "OSLO", "B"), (3, "Bergen", "C")]
+    elements = spark.createDataFrame(
+        [(1, "tower", "active", 1), (2, "Tower", "active", 2), (3, "router", "inactive", 3), (4, "switch", "active", 3)],
+        "network_element_id bigint, element_type string, status string, location_id bigint",
+    )
+    t = Tables(spark, None, geo_location=make("geo_location", geo))
+    got = [tuple(r) for r in network.active_elements_by_city(t, elements).collect()]
+    assert got == [("Bergen", "switch", 1), ("OSLO", "tower", 2)]
