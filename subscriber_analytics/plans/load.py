@@ -287,27 +287,26 @@ def usage_upsert_by_id(stored: DataFrame, batch: DataFrame, target: str) -> Data
 
 def full_reload_with_audit(spark: SparkSession, source: str, target: str, as_of: datetime | str) -> DataFrame:
     """The nightly load: read raw tables, conform types, apply defaults, derive final
-    amounts and time labels, audit every rule and publish the tables.
+    amounts and time labels, publish the tables and audit every rule.
 
-    Publishes each conformed table to ``target`` (bills with final_amount, the time
-    dimension with its labels), writes the detailed findings to ``target/_findings``
-    and returns (table_name, row_count, findings) per table.
+    Each table is conformed and written to ``target`` once (bills with final_amount,
+    the time dimension with its labels); the audits then read the published tables, so
+    nothing is computed twice. The detailed findings go to ``target/_findings``. Returns
+    (table_name, row_count, findings) per table.
     """
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("the reload must not overwrite the folder it reads")
-    conformed = {}
-    for name in BASE_TABLES:
-        raw = spark.read.parquet(table_path(source, name))
-        conformed[name] = apply_defaults(conform_table(raw, name), name, as_of)
-    typed = Tables(spark, None, **conformed)
-    summary = integrity.integrity_report_all(typed, f"{target.rstrip('/')}/_findings")
-    published = {**conformed}
-    published["billing"] = derive_final_amount(conformed["billing"])
-    published["time_dim"] = build_time_dimension(conformed["time_dim"])
+    derive = {"billing": derive_final_amount, "time_dim": build_time_dimension}
     counts = []
     for name in BASE_TABLES:
-        published[name].write.mode("errorifexists").parquet(table_path(target, name))
+        raw = spark.read.parquet(table_path(source, name))
+        typed = apply_defaults(conform_table(raw, name), name, as_of)
+        derive.get(name, lambda df: df)(typed).write.mode("errorifexists").parquet(table_path(target, name))
         counts.append((name, spark.read.parquet(table_path(target, name)).count()))
+    published = Tables(spark, None, **{
+        name: spark.read.parquet(table_path(target, name)).select(*TABLES[name].column_names) for name in BASE_TABLES
+    })
+    summary = integrity.integrity_report_all(published, f"{target.rstrip('/')}/_findings")
     rows = spark.createDataFrame(counts, "table_name string, row_count bigint")
     per_table = summary.groupBy("table_name").agg(F.sum("findings").cast("bigint").alias("findings"))
     return rows.join(per_table, "table_name", "left").select(
