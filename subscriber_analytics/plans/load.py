@@ -208,20 +208,35 @@ def snapshot_rows_at(spark: SparkSession, log_path: str, as_of: datetime | str)
 
 
 def refresh_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Replace the twelve base tables in ``target`` from ``source`` and list row counts.
-
-    Each table is read with its declared schema and written unchanged, replacing any
-    earlier copy; the snapshot history in ``target`` is not touched. Safe to repeat.
+    """Replace the twelve base tables published under ``target`` from ``source`` and list
+    the row counts read.
+
+    Each refresh writes a complete set of tables, unchanged and with their declared
+    schemas, to a new folder ``target/base/<run_id>`` and then commits it in
+    ``target/_refresh``. ``current_tables_folder`` names the latest committed set, so the
+    replacement takes effect at once, a stopped refresh is never seen, and nothing is
+    deleted. The snapshot history elsewhere under ``target`` is not touched. Safe to
+    repeat: every run publishes the same tables.
     """
     if source.rstrip("/") == target.rstrip("/"):
-        raise ValueError("refresh_tables must not overwrite the folder it reads")
+        raise ValueError("refresh_tables must publish to a folder other than the one it reads")
+    log = RunLog(spark, f"{target.rstrip('/')}/_refresh")
+    run_id = log.new_run_id()
+    folder = f"{target.rstrip('/')}/base/{run_id}"
     counts = []
     for name in BASE_TABLES:
-        read_table(spark, source, name).write.mode("overwrite").parquet(table_path(target, name))
-        counts.append((name, read_table(spark, target, name).count()))
+        read_table(spark, source, name).write.mode("errorifexists").parquet(table_path(folder, name))
+        counts.append((name, read_table(spark, folder, name).count()))
+    log.commit(run_id, "refresh")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def current_tables_folder(spark: SparkSession, target: str) -> str | None:
+    """The folder holding the latest committed refresh of the base tables under ``target``."""
+    run_id = RunLog(spark, f"{target.rstrip('/')}/_refresh").latest_run()
+    return f"{target.rstrip('/')}/base/{run_id}" if run_id else None
+
+
 def quarantine_invalid_usage(t: Tables, target: str) -> DataFrame:
     """Split distinct usage rows into loadable rows and quarantined rows.
 

@@ -59,9 +59,18 @@ class RunLog:
         data = self._read(output, with_run)
         return data.join(runs.select("run_id"), "run_id", "left_semi").select(*schema.fieldNames())
 
+    @staticmethod
+    def new_run_id() -> str:
+        return "r" + uuid.uuid4().hex
+
+    def latest_run(self) -> str | None:
+        """The most recently committed run_id, if any."""
+        hit = self.runs().orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).select("run_id").limit(1).collect()
+        return hit[0]["run_id"] if hit else None
+
     def write(self, run_key: str, outputs: dict[str, DataFrame]) -> str:
         """Write every output of one run, then commit it. Returns the new run_id."""
-        run_id = "r" + uuid.uuid4().hex
+        run_id = self.new_run_id()
         for name, df in outputs.items():
             df.write.mode("errorifexists").parquet(f"{self.path}/{name}/run_id={run_id}")
         self.commit(run_id, run_key)

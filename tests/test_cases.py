@@ -188,6 +188,7 @@ def test_audit_value_rules(spark, make):
     plans = [plan(1, "A", D("0.00")), plan(2, "B", None), plan(3, "C", D("1.00"))]
     pays = [payment(1, 1, "completed", D("0.00")), payment(2, 1, "completed", D("-1.00")), payment(2, 1, "completed", D("-1.00"))]
     subs = [sub(1, 1, 1, start=date(2025, 1, 1), end=date(2025, 1, 1))]
+    # Made-up emails for the shape rule, malformed on purpose.
     cps = [customer(1, "a", email="a@b"), customer(2, "b", email="a b@c.d"), customer(3, "c", email=None),
            customer(4, "d", email="a@@b.c"), customer(5, "e", phone=None), customer(6, "f", phone=None)]
     t = Tables(spark, None, service_plan=make("service_plan", plans), payment=make("payment", pays),
@@ -289,3 +290,22 @@ def test_active_elements_by_city(spark, make):
     t = Tables(spark, None, geo_location=make("geo_location", geo))
     got = [tuple(r) for r in network.active_elements_by_city(t, elements).collect()]
     assert got == [("Bergen", "switch", 1), ("OSLO", "tower", 2)]
+
+
+def test_refresh_tables_publishes_a_new_committed_set(spark, sf_dir, scratch):
+    first = dict(tuple(r) for r in load.refresh_tables(spark, sf_dir, scratch).collect())
+    folder_one = load.current_tables_folder(spark, scratch)
+    second = dict(tuple(r) for r in load.refresh_tables(spark, sf_dir, scratch).collect())
+    folder_two = load.current_tables_folder(spark, scratch)
+    assert first == second and folder_one != folder_two
+    assert Tables(spark, folder_two).usage_data.count() == second["usage_data"]
+    assert Tables(spark, folder_one).usage_data.count() == first["usage_data"]
+
+
+def test_full_reload_keeps_every_row_and_conforms_enumerations(spark, sf_dir, scratch):
+    raw = Tables(spark, sf_dir)
+    out = {r.table_name: r for r in load.full_reload_with_audit(spark, sf_dir, scratch, "2025-06-15 12:00:00").collect()}
+    assert {name: out[name].row_count for name in out} == {name: raw[name].count() for name in out}
+    published = Tables(spark, scratch)
+    assert published.usage_data.filter("usage_type <> lower(trim(usage_type))").count() == 0
+    assert "final_amount" in published.billing.columns and "part_of_day" in published.time_dim.columns
