@@ -308,4 +308,5 @@ def test_full_reload_keeps_every_row_and_conforms_enumerations(spark, sf_dir, sc
     assert {name: out[name].row_count for name in out} == {name: raw[name].count() for name in out}
     published = Tables(spark, scratch)
     assert published.usage_data.filter("usage_type <> lower(trim(usage_type))").count() == 0
-    assert "final_amount" in published.billing.columns and "part_of_day" in published.time_dim.columns
+    assert "final_amount" in spark.read.parquet(f"{scratch}/billing.parquet").columns
+    assert "part_of_day" in spark.read.parquet(f"{scratch}/time_dim.parquet").columns
