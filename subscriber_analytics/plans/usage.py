@@ -335,7 +335,7 @@ ORDER BY data_mb DESC, network_element_id ASC LIMIT 20
 def hourly_element_load(t: Tables) -> DataFrame:
     """Usage records and data MB per network element and clock hour."""
     per = _per_instant(t, "network_element_id")
-    return per.groupBy("network_element_id", F.date_trunc("hour", "full_timestamp").alias("hour_start")).agg(
+    return per.groupBy("network_element_id", F.date_trunc("hour", "full_timestamp").cast("timestamp_ntz").alias("hour_start")).agg(
         F.sum("records").cast("bigint").alias("records"),
         as_total(F.coalesce(F.sum("data"), F.lit(0))).alias("data_mb"),
     )

@@ -44,6 +44,16 @@ def _source(spark: SparkSession, source_dir: str, table: str, max_files: int) ->
     )
 
 
+def _as_utc_instant(wall_clock: str):
+    """A wall-clock timestamp_ntz as the instant it names in UTC, whatever the session zone.
+
+    Event-time watermarks need an instant; timestamps here carry no zone.
+    """
+    c = F.col(wall_clock)
+    seconds = F.date_format(c, "ss.SSSSSS").cast("decimal(8,6)")
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), seconds, F.lit("UTC"))
+
+
 def _commit_each_batch(target: str):
     """A foreachBatch sink that writes every batch once through a run log."""
 
@@ -152,14 +162,20 @@ def hourly_usage_by_type_stream(
     events = (
         _source(spark, source_dir, "usage_data", max_files)
         .join(time_dim.select("time_id", F.col("full_timestamp").alias("event_at")), "time_id")
-        .withColumn("event_ts", F.col("event_at").cast("timestamp"))
+        .withColumn("event_ts", _as_utc_instant("event_at"))
         .withWatermark("event_ts", lateness)
         .dropDuplicates(["usage_id", "event_ts"])
     )
+    # Hour windows are aligned on epoch time, so with the wall-clock read as UTC the
+    # window holding an event starts at the event's wall-clock hour.
     hourly = (
-        events.groupBy(F.window("event_ts", "1 hour").alias("w"), norm("usage_type").alias("usage_type"))
+        events.groupBy(
+            F.window("event_ts", "1 hour").alias("w"),
+            F.date_trunc("hour", "event_at").cast("timestamp_ntz").alias("window_start"),
+            norm("usage_type").alias("usage_type"),
+        )
         .agg(F.count(F.lit(1)).alias("records"), as_total(F.sum("amount")).alias("amount"))
-        .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "usage_type", "records", "amount")
+        .select("window_start", "usage_type", "records", "amount")
     )
     return _start(hourly, "update", target, checkpoint, available_now)
 
