@@ -92,6 +92,15 @@ def hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), counts
 
 
+def hash_tokens(words: Sequence[bytes]) -> np.ndarray:
+    """The hash of each of a list of words, as ``hash_words`` gives it."""
+    if not words:
+        return np.zeros(0, np.uint64)
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+    data = np.frombuffer(b"".join(words), np.uint8)
+    return _stretches(_CODE[data], np.concatenate([[0], ends[:-1]]), ends, BYTE_BASE)
+
+
 def windows(hashes: np.ndarray, size: int, base: int = WORD_BASE) -> np.ndarray:
     """Hash of every run of ``size`` consecutive entries of ``hashes``, by its start."""
     n = max(0, len(hashes) - size + 1)
