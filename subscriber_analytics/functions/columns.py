@@ -64,6 +64,12 @@ def month_of(c: str | Column) -> Column:
     return F.date_format(col(c), "yyyy-MM")
 
 
+def hour_of(c: str | Column) -> Column:
+    """The clock hour of a timestamp without zone, whatever the session's time zone."""
+    at = col(c)
+    return F.make_timestamp_ntz(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at), F.lit(0), F.lit(0))
+
+
 def mb_to_gb(mb: str | Column) -> Column:
     """Megabytes to gigabytes, rounded to 2 places with halves away from zero."""
     return F.round(col(mb) / F.lit(1024), 2).cast(TOTAL)

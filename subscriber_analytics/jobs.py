@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.columns import is_value
-from .plans import billing, customers, integrity, ledger, load, promotions, referential, support, usage
+from .plans import billing, customers, integrity, ledger, load, network, promotions, referential, support, usage
 from .session import new_run_folder
 from .sources.tables import Tables
 
@@ -128,6 +128,14 @@ def monthly_ticket_volume(spark: SparkSession, folder: str) -> DataFrame:
     return support.monthly_ticket_volume(_t(spark, folder))
 
 
+def active_elements_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return network.active_elements_by_city(_t(spark, folder))
+
+
+def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_upsert(_t(spark, folder))
+
+
 def tickets_by_employee(spark: SparkSession, folder: str) -> DataFrame:
     return support.tickets_by_employee(_t(spark, folder))
 

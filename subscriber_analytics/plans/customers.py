@@ -192,19 +192,24 @@ def customer_identity_clusters(t: Tables) -> DataFrame:
     )
 
 
-def upsert_latest(stored: DataFrame, batch: DataFrame, key: str, order: str) -> DataFrame:
-    """Merge a batch of restated records so each key keeps one current row.
+def upsert_latest(stored: DataFrame, batch: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
+    """Merge restated records into ``stored`` so that each key keeps one current row.
 
-    A key's current row is the one with the greatest ``order`` among its stored and
-    incoming rows; ties keep the incoming row. Keys absent from the batch keep their
-    stored row. The result is one row per key, with the columns of ``stored``.
+    A key's current row is its record in ``batch`` with the greatest values of ``order``.
+    Keys absent from the batch keep their stored row. Rows that tie in ``order`` are told
+    apart by their values, so the result doesn't depend on how the input is laid out.
     """
     cols = stored.columns
-    both = stored.select(*cols, F.lit(0).alias("_src")).unionByName(batch.select(*cols, F.lit(1).alias("_src")))
-    pick = F.max_by(F.struct(*cols), F.struct(F.col(order), F.col("_src")))
-    return both.groupBy(key).agg(pick.alias("_row")).select("_row.*")
+    newest = F.max_by(F.struct(*cols), F.struct(*order, *cols))
+    current = batch.groupBy(key).agg(newest.alias("_row")).select("_row.*")
+    kept = stored.join(current.select(key), key, "left_anti").groupBy(key).agg(F.max(F.struct(*cols)).alias("_row")).select("_row.*")
+    return current.unionByName(kept)
 
 
-def customer_upsert(t: Tables, batch: DataFrame, order: str = "registration_date") -> DataFrame:
-    """The customer profile after merging restated records: one current row per customer_id."""
-    return upsert_latest(t.customer_profile, batch, "customer_id", order)
+def customer_upsert(t: Tables) -> DataFrame:
+    """The customer profile after merging the feed of restated records.
+
+    A record counts from ``changed_at`` on; of records of one instant the last to arrive
+    holds. Records that arrive late don't replace newer ones.
+    """
+    return upsert_latest(t.customer_profile, t.customer_change, "customer_id", ("changed_at", "change_seq"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import final_amount, norm, part_of_day, weekday_name
 from ..operators.ids import number_in_order
-from ..schema import BASE_TABLES, LOAD_TIME, LONG, NULL, SNAPSHOT_TABLE, TABLES
+from ..schema import BASE_TABLES, CHECKS, DATE_ORDER, LOAD_TIME, LONG, NULL, SNAPSHOT_TABLE, TABLES
 from ..sources.runlog import RunLog
 from ..sources.tables import Tables, read_table, table_path
 from . import integrity
@@ -30,18 +30,21 @@ def _stamp(value: datetime | str) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def conform_table(df: DataFrame, table: str) -> DataFrame:
+def conform_table(df: DataFrame, table: str, present_only: bool = False, fold: bool = True) -> DataFrame:
     """Match incoming columns by name (case ignored) and coerce them to the declared types.
 
     Values that do not parse become NULL; enumeration columns are trimmed and
-    lower-cased; declared columns missing from the input are NULL.
+    lower-cased unless ``fold`` is off; declared columns missing from the input are NULL,
+    or left out with ``present_only``.
     """
     by_name = {c.lower(): c for c in df.columns}
     cols = []
     for c in TABLES[table].columns:
         src = by_name.get(c.name.lower())
+        if src is None and present_only:
+            continue
         v = F.col(f"`{src}`").try_cast(c.dtype) if src is not None else F.lit(None).cast(c.dtype)
-        if c.domain:
+        if c.domain and fold:
             v = norm(v)
         cols.append(v.alias(c.name))
     return df.select(*cols)
@@ -185,7 +188,8 @@ def append_usage_snapshot(t: Tables, log_path: str, as_of: datetime | str) -> Da
     rerun with the same as_of writes the rows exactly once.
     """
     log = RunLog(t.spark, log_path)
-    rows = usage_snapshot_rows(t, as_of)
+    # One row per plan, checked and written without totalling all usage twice.
+    rows = usage_snapshot_rows(t, as_of).checkpoint()
     stamp = _stamp(as_of)
     stored = log.rows("rows", SNAPSHOT_SCHEMA).filter(F.col("report_generated_at") == stamp)
     if not stored.join(rows, ["plan_id", "report_generated_at"], "left_semi").isEmpty():
@@ -290,9 +294,12 @@ def usage_upsert_by_id(stored: DataFrame, batch: DataFrame, target: str) -> Data
     """Merge a batch into the stored usage by usage_id and write the merged table.
 
     A batch row replaces the stored row of its usage_id or is inserted; stored rows
-    without a batch row stay. Merging the same batch again changes nothing.
+    without a batch row stay. Merging the same batch again changes nothing. A batch with
+    two different rows for one usage_id is refused.
     """
     incoming = batch.distinct()
+    if not incoming.groupBy("usage_id").count().filter("count > 1").isEmpty():
+        raise BatchRejected("the batch corrects a usage_id in two different ways")
     merged = stored.distinct().join(incoming.select("usage_id"), "usage_id", "left_anti").unionByName(
         incoming, allowMissingColumns=False
     )
@@ -300,32 +307,52 @@ def usage_upsert_by_id(stored: DataFrame, batch: DataFrame, target: str) -> Data
     return stored.sparkSession.read.parquet(target)
 
 
-def full_reload_with_audit(spark: SparkSession, source: str, target: str, as_of: datetime | str) -> DataFrame:
-    """The nightly load: read raw tables, conform types, apply defaults, derive final
-    amounts and time labels, publish the tables and audit every rule.
+def _broken_rule(table: str) -> Column:
+    """The first declared rule on single rows that a row breaks, or NULL."""
+    rules = [("required", c.name, F.col(c.name).isNull()) for c in TABLES[table].columns if c.required]
+    rules += [("domain", c.name, ~norm(c.name).isin(*c.domain)) for c in TABLES[table].columns if c.domain]
+    rules += [("check", c.column, ~F.expr(c.predicate)) for c in CHECKS if c.table == table]
+    rules += [("date_order", start, F.col(start) >= F.col(end)) for name, start, end in DATE_ORDER if name == table]
+    return F.coalesce(*[F.when(broken, f"{rule}: {column}") for rule, column, broken in rules])
+
 
-    Each table is conformed and written to ``target`` once (bills with final_amount,
-    the time dimension with its labels); the audits then read the published tables, so
-    nothing is computed twice. The detailed findings go to ``target/_findings``. Returns
-    (table_name, row_count, findings) per table.
+def full_reload_with_audit(spark: SparkSession, source: str, target: str, as_of: datetime | str) -> DataFrame:
+    """The nightly load: read raw tables, conform types, apply defaults, audit every rule,
+    and publish clean tables with final amounts and time labels.
+
+    The audit sees values as delivered, so an enumeration in the wrong case is reported
+    before it is put right. Exact replays are dropped, and rows that break a rule on their
+    own values are set aside under ``rejected`` with the rule as their ``reason``. Everything
+    becomes visible at once when the run is committed; ``current_tables_folder`` then names
+    the published tables. A stopped run leaves the earlier ones in place and can be repeated.
+    Returns (table_name, row_count, rejected, findings): rows published, rows set aside and
+    findings of the audit per table.
     """
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("the reload must not overwrite the folder it reads")
+    log = RunLog(spark, f"{target.rstrip('/')}/_refresh")
+    run_id = log.new_run_id()
+    folder = f"{target.rstrip('/')}/base/{run_id}"
     derive = {"billing": derive_final_amount, "time_dim": build_time_dimension}
-    counts = []
+    staged, counts = {}, []
     for name in BASE_TABLES:
         raw = spark.read.parquet(table_path(source, name))
-        typed = apply_defaults(conform_table(raw, name), name, as_of)
-        derive.get(name, lambda df: df)(typed).write.mode("errorifexists").parquet(table_path(target, name))
-        counts.append((name, spark.read.parquet(table_path(target, name)).count()))
-    published = Tables(spark, None, **{
-        name: spark.read.parquet(table_path(target, name)).select(*TABLES[name].column_names) for name in BASE_TABLES
-    })
-    summary = integrity.integrity_report_all(published, f"{target.rstrip('/')}/_findings")
-    rows = spark.createDataFrame(counts, "table_name string, row_count bigint")
+        typed = apply_defaults(conform_table(raw, name, present_only=True, fold=False), name, as_of)
+        typed.write.parquet(table_path(f"{folder}/staged", name))
+        staged[name] = read_table(spark, f"{folder}/staged", name)
+    summary = integrity.integrity_report_all(Tables(spark, None, **staged), f"{folder}/findings")
+    for name, rows in staged.items():
+        judged = rows.distinct().withColumn("reason", _broken_rule(name))
+        clean = conform_table(judged.filter("reason IS NULL").drop("reason"), name)
+        derive.get(name, lambda df: df)(clean).write.parquet(table_path(folder, name))
+        judged.filter("reason IS NOT NULL").write.parquet(table_path(f"{folder}/rejected", name))
+        published, rejected = (spark.read.parquet(table_path(f, name)).count() for f in (folder, f"{folder}/rejected"))
+        counts.append((name, published, rejected))
+    log.commit(run_id, f"reload {run_id}")
+    rows = spark.createDataFrame(counts, "table_name string, row_count bigint, rejected bigint")
     per_table = summary.groupBy("table_name").agg(F.sum("findings").cast("bigint").alias("findings"))
     return rows.join(per_table, "table_name", "left").select(
-        "table_name", "row_count", F.coalesce("findings", F.lit(0)).cast("bigint").alias("findings")
+        "table_name", "row_count", "rejected", F.coalesce("findings", F.lit(0)).cast("bigint").alias("findings")
     )
 
 

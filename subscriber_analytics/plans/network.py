@@ -10,13 +10,13 @@ from ..operators.names import fold_names
 from ..sources.tables import Tables
 
 
-def active_elements_by_city(t: Tables, network_element: DataFrame) -> DataFrame:
+def active_elements_by_city(t: Tables) -> DataFrame:
     """Active network elements per city (case/accent-folded) and element type, by city.
 
-    ``network_element`` holds network_element_id, element_type, status and location_id.
+    Elements at an unknown location are left out.
     """
     cities = fold_names(t.geo_location, "location_id", "city")
-    active = network_element.filter(is_value("status", "active")).select(
+    active = t.network_element.filter(is_value("status", "active")).select(
         "network_element_id", norm("element_type").alias("element_type"), "location_id"
     )
     return (

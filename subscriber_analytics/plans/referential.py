@@ -60,10 +60,11 @@ def cascade_delete(t: Tables, table: str, keys: DataFrame, target: str) -> DataF
     Writes the reduced parent and cascading child tables to ``target`` and returns
     (table_name, rows_removed) for each table written.
     """
-    if not delete_blockers(t, table, keys).isEmpty():
-        raise RequestRefused(f"a restricting child references a requested {table} key")
     key = _key(table)
-    requested = keys.select(key).distinct()
+    # The request may be a long plan over large tables; it is worked out once.
+    requested = keys.select(key).distinct().checkpoint()
+    if not delete_blockers(t, table, requested).isEmpty():
+        raise RequestRefused(f"a restricting child references a requested {table} key")
     changes = [(table, t[table], key)] + [
         (fk.child, t[fk.child], fk.column) for fk in edges_into(table) if fk.on_delete == "cascade"
     ]
@@ -88,6 +89,9 @@ def cascade_rekey(t: Tables, table: str, mapping: DataFrame, target: str) -> Dat
     key = _key(table)
     pairs = mapping.select("old_key", "new_key").distinct()
     repeated = pairs.groupBy("new_key").count().filter(F.col("count") > 1)
+    ambiguous = pairs.groupBy("old_key").count().filter(F.col("count") > 1)
+    if not ambiguous.isEmpty():
+        raise RequestRefused(f"a {table} key is to become two new keys")
     existing = t[table].select(F.col(key).alias("new_key")).distinct()
     kept = existing.join(pairs.select(F.col("old_key").alias("new_key")), "new_key", "left_anti")
     collisions = pairs.join(kept, "new_key", "left_semi")

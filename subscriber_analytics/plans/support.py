@@ -105,33 +105,22 @@ FROM customer_support GROUP BY 1, 2
 """
 
 
-def tickets_by_employee(t: Tables, employee: DataFrame | None = None) -> DataFrame:
+def tickets_by_employee(t: Tables) -> DataFrame:
     """Tickets per employee name, role and ticket status, ordered by name then status.
 
-    ``employee`` (employee_id, full_name, role) names the staff. Employees with equal
-    names merge. Without an employee table, rows stay per employee_id with NULL name
-    and role. Statuses sort in their declared order: open, closed, in_progress.
+    Employees whose names are equal but for case merge if they share a role. Tickets of
+    unknown employees are left out. Statuses sort in their declared order: open, closed,
+    in_progress.
     """
     tickets = t.customer_support.groupBy("employee_id", norm("status").alias("status")).agg(
         F.count(F.lit(1)).alias("ticket_count")
     )
-    if employee is None:
-        named = tickets.select(
-            "employee_id",
-            F.lit(None).cast("string").alias("employee_name"),
-            F.lit(None).cast("string").alias("role"),
-            "status",
-            "ticket_count",
-        )
-        keys = ["employee_id", "employee_name", "role", "status"]
-    else:
-        named = tickets.join(
-            employee.select("employee_id", F.col("full_name").alias("employee_name"), "role"), "employee_id"
-        )
-        keys = ["employee_name", "role", "status"]
+    staff = t.employee.select("employee_id", "full_name", F.lower("full_name").alias("name_key"), norm("role").alias("role"))
     order = F.array_position(F.array(F.lit("open"), F.lit("closed"), F.lit("in_progress")), F.col("status"))
     return (
-        named.groupBy(*keys)
-        .agg(F.sum("ticket_count").cast("bigint").alias("ticket_count"))
-        .orderBy(F.col(keys[0]), F.col("employee_name"), order, F.col("status"))
+        tickets.join(staff, "employee_id")
+        .groupBy("name_key", "role", "status")
+        .agg(F.min("full_name").alias("employee_name"), F.sum("ticket_count").cast("bigint").alias("ticket_count"))
+        .select("employee_name", "role", "status", "ticket_count")
+        .orderBy("employee_name", "role", order, "status")
     )

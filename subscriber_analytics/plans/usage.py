@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_total, is_value, mb_to_gb, month_of, norm, part_of_day
+from ..functions.columns import as_total, hour_of, is_value, mb_to_gb, month_of, norm, part_of_day
 from ..operators.names import customer_names, fold_names
 from ..operators.sessions import sessionize
 from ..sources.tables import Tables
@@ -335,7 +335,7 @@ ORDER BY data_mb DESC, network_element_id ASC LIMIT 20
 def hourly_element_load(t: Tables) -> DataFrame:
     """Usage records and data MB per network element and clock hour."""
     per = _per_instant(t, "network_element_id")
-    return per.groupBy("network_element_id", F.date_trunc("hour", "full_timestamp").cast("timestamp_ntz").alias("hour_start")).agg(
+    return per.groupBy("network_element_id", hour_of("full_timestamp").alias("hour_start")).agg(
         F.sum("records").cast("bigint").alias("records"),
         as_total(F.coalesce(F.sum("data"), F.lit(0))).alias("data_mb"),
     )

@@ -22,6 +22,8 @@ STAMP = T.TimestampNTZType()
 
 # Enumeration domains, in declaration order.
 ACTIVE_INACTIVE = ("active", "inactive")
+ROLE = ("support", "network_admin")
+ELEMENT_TYPE = ("tower", "router", "switch")
 PROMOTION_STATUS = ("active", "expired")
 BILL_STATUS = ("paid", "unpaid", "pending")
 PAYMENT_STATUS = ("completed", "failed", "pending")
@@ -242,6 +244,46 @@ TABLES: dict[str, Table] = {
             ),
             key=("support_id",),
         ),
+        Table(
+            "employee",
+            (
+                _c("employee_id", LONG),
+                _c("full_name", TEXT, max_length=100),
+                _c("email", TEXT, required=False, max_length=100),
+                _c("created_at", STAMP, default=LOAD_TIME),
+                _c("role", TEXT, domain=ROLE),
+                _c("status", TEXT, domain=ACTIVE_INACTIVE),
+            ),
+            key=("employee_id",),
+            unique=("email",),
+        ),
+        Table(
+            "network_element",
+            (
+                _c("network_element_id", LONG),
+                _c("name", TEXT, required=False, max_length=100),
+                _c("element_type", TEXT, domain=ELEMENT_TYPE),
+                _c("status", TEXT, domain=ACTIVE_INACTIVE),
+                _c("location_id", LONG),
+                _c("employee_id", LONG),
+            ),
+            key=("network_element_id",),
+        ),
+        Table(
+            "customer_change",
+            (
+                _c("change_seq", LONG),
+                _c("changed_at", STAMP),
+                _c("customer_id", LONG),
+                _c("full_name", TEXT, required=False),
+                _c("phone", TEXT, required=False),
+                _c("email", TEXT, required=False),
+                _c("location_id", LONG),
+                _c("registration_date", DATE),
+                _c("status", TEXT, required=False, domain=ACTIVE_INACTIVE),
+            ),
+            key=("change_seq",),
+        ),
         Table(
             "plan_usage_summary",
             (
@@ -256,7 +298,8 @@ TABLES: dict[str, Table] = {
     )
 }
 
-# The twelve tables delivered by the load; the snapshot history is written by a job.
+# The twelve tables that the nightly load replaces. Staff, network elements and the feed of
+# customer changes are delivered apart; the snapshot history is written by a job.
 BASE_TABLES: tuple[str, ...] = (
     "geo_location",
     "service_plan",

@@ -5,14 +5,15 @@ files behind. A ``RunLog`` keeps each run's rows in its own partition folder
 (``<path>/<output>/run_id=<id>``) and appends one commit record to ``<path>/_runs`` only
 after every output of the run has been written. Readers see only committed runs, so a
 stopped run leaves nothing visible, and a rerun of the same ``run_key`` either finds the
-committed run (and does nothing) or writes a fresh attempt. Nothing is ever overwritten
-or deleted; a single writer per path is assumed.
+committed run (and does nothing) or writes a fresh attempt. If a key was committed twice,
+the later run counts. Nothing is ever overwritten or deleted; a single writer per path is
+assumed.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,7 @@ class RunLog:
         runs = self.runs()
         if run_key is not None:
             runs = runs.filter(F.col("run_key") == run_key)
+        runs = runs.groupBy("run_key").agg(F.max_by("run_id", F.struct("committed_at", "run_id")).alias("run_id"))
         data = self._read(output, with_run)
         return data.join(runs.select("run_id"), "run_id", "left_semi").select(*schema.fieldNames())
 
@@ -77,5 +79,5 @@ class RunLog:
         return run_id
 
     def commit(self, run_id: str, run_key: str) -> None:
-        record = self.spark.createDataFrame([(run_id, run_key, datetime.now())], RUNS_SCHEMA)
+        record = self.spark.createDataFrame([(run_id, run_key, datetime.now(timezone.utc).replace(tzinfo=None))], RUNS_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.path}/_runs")

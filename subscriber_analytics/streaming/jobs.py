@@ -2,8 +2,9 @@
 
 Each job reads Parquet files as they arrive (oldest first), keeps its progress and
 state in a checkpoint folder, and survives restarts: a restarted query resumes from the
-last committed offsets, and a micro-batch that is executed again after a failure is
-written once, because sink writes go through a ``RunLog`` keyed by the batch id.
+last committed offsets. A micro-batch that is executed again after a failure writes its
+rows again under the same key of a ``RunLog``, where the later attempt replaces the
+earlier. A target belongs to one checkpoint: a stream with another one is refused.
 
 * ``plan_usage_totals_stream`` and ``ledger_monthly_volume_stream`` keep small
   aggregates (one row per plan or month) in complete mode; every batch commits the full
@@ -22,12 +23,14 @@ the dedup table key on usage_id alone and keep every seen id in the state store
 
 from __future__ import annotations
 
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.columns import as_total, month_of, norm
+from ..functions.columns import as_total, hour_of, month_of, norm
 from ..plans.common import usage_sums
 from ..schema import TABLES
 from ..sources.runlog import RunLog
@@ -54,24 +57,47 @@ def _as_utc_instant(wall_clock: str):
     return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), seconds, F.lit("UTC"))
 
 
-def _commit_each_batch(target: str):
-    """A foreachBatch sink that writes every batch once through a run log."""
+class TargetInUse(Exception):
+    """The target holds the results of a stream with another checkpoint."""
+
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        log = RunLog(batch.sparkSession, target)
-        key = f"batch-{batch_id:020d}"
-        if log.committed_run(key) is None:
-            log.write(key, {"rows": batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))})
+class _Sink:
+    """Writes every executed batch through a run log, keyed by stream and batch.
+
+    The batch always runs, also when an earlier attempt committed it: only then does the
+    stream's own state advance with it.
+    """
 
-    return write
+    def __init__(self, target: str):
+        self.target = target
+        self.stream_id: str | None = None
+        self.decided = Event()
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.decided.wait()
+        if self.stream_id is None:
+            raise TargetInUse(self.target)
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        RunLog(batch.sparkSession, self.target).write(f"{self.stream_id}/{batch_id:020d}", {"rows": rows})
 
 
 def _start(df: DataFrame, mode: str, target: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(
-        _commit_each_batch(target)
-    )
+    earlier = RunLog(df.sparkSession, target).runs().select("run_key").limit(1).collect()
+    sink = _Sink(target)
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    query = writer.start()
+    try:
+        # A stream keeps its id for as long as its checkpoint lasts.
+        if earlier and earlier[0]["run_key"].split("/")[0] != query.id:
+            raise TargetInUse(
+                f"{target} was written by a stream with another checkpoint; its batches can't be told from new ones. "
+                "Resume from that checkpoint or name a new target."
+            )
+        sink.stream_id = query.id
+    finally:
+        sink.decided.set()
+    return query
 
 
 def _with_batch_id(schema: T.StructType) -> T.StructType:
@@ -92,6 +118,8 @@ def _latest_per_key(spark: SparkSession, target: str, schema: T.StructType, keys
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v")).select(*keys, "_v.*")
 
 
+SUBSCRIPTION_PARTS = 8
+
 PLAN_TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("plan_id", T.LongType()),
@@ -115,8 +143,12 @@ def plan_usage_totals_stream(
     """Keep per-plan all-time usage totals current as usage files arrive."""
     usage = _source(spark, source_dir, "usage_data", max_files).dropDuplicates(["usage_id"])
     plans = subscription.select("subscription_id", "plan_id").join(service_plan.select("plan_id"), "plan_id", "left_semi")
+    # A pooled subscription can hold a tenth of all records, and joins of a stream aren't
+    # split at run time, so each subscription's records are dealt out over several keys.
+    plans = plans.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SUBSCRIPTION_PARTS - 1))))
     totals = (
-        usage.join(plans, "subscription_id")
+        usage.withColumn("part", F.pmod("usage_id", F.lit(SUBSCRIPTION_PARTS)).cast("int"))
+        .join(plans, ["subscription_id", "part"])
         .groupBy("plan_id")
         .agg(*usage_sums())
         .select(
@@ -171,7 +203,7 @@ def hourly_usage_by_type_stream(
     hourly = (
         events.groupBy(
             F.window("event_ts", "1 hour").alias("w"),
-            F.date_trunc("hour", "event_at").cast("timestamp_ntz").alias("window_start"),
+            hour_of("event_at").alias("window_start"),
             norm("usage_type").alias("usage_type"),
         )
         .agg(F.count(F.lit(1)).alias("records"), as_total(F.sum("amount")).alias("amount"))

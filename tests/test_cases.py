@@ -5,7 +5,8 @@ from decimal import Decimal as D
 
 import pytest
 
-from subscriber_analytics.plans import billing, customers, integrity, ledger, load, promotions, referential, support, usage
+from subscriber_analytics.plans import billing, customers, integrity, ledger, load, network, promotions, referential, support, usage
+from subscriber_analytics.schema import BASE_TABLES
 from subscriber_analytics.sources.tables import Tables
 
 
@@ -287,8 +288,8 @@ def test_active_elements_by_city(spark, make):
         [(1, "tower", "active", 1), (2, "Tower", "active", 2), (3, "router", "inactive", 3), (4, "switch", "active", 3)],
         "network_element_id bigint, element_type string, status string, location_id bigint",
     )
-    t = Tables(spark, None, geo_location=make("geo_location", geo))
-    got = [tuple(r) for r in network.active_elements_by_city(t, elements).collect()]
+    t = Tables(spark, None, geo_location=make("geo_location", geo), network_element=elements)
+    got = [tuple(r) for r in network.active_elements_by_city(t).collect()]
     assert got == [("Bergen", "switch", 1), ("OSLO", "tower", 2)]
 
 
@@ -302,11 +303,105 @@ def test_refresh_tables_publishes_a_new_committed_set(spark, sf_dir, scratch):
     assert Tables(spark, folder_one).usage_data.count() == first["usage_data"]
 
 
-def test_full_reload_keeps_every_row_and_conforms_enumerations(spark, sf_dir, scratch):
+def test_full_reload_publishes_clean_rows_and_reports_the_rest(spark, sf_dir, scratch):
     raw = Tables(spark, sf_dir)
     out = {r.table_name: r for r in load.full_reload_with_audit(spark, sf_dir, scratch, "2025-06-15 12:00:00").collect()}
-    assert {name: out[name].row_count for name in out} == {name: raw[name].count() for name in out}
-    published = Tables(spark, scratch)
-    assert published.usage_data.filter("usage_type <> lower(trim(usage_type))").count() == 0
-    assert "final_amount" in spark.read.parquet(f"{scratch}/billing.parquet").columns
-    assert "part_of_day" in spark.read.parquet(f"{scratch}/time_dim.parquet").columns
+    assert {name: r.row_count + r.rejected for name, r in out.items()} == {name: raw[name].distinct().count() for name in out}
+    folder = load.current_tables_folder(spark, scratch)
+    usage = spark.read.parquet(f"{folder}/usage_data.parquet")
+    assert usage.filter("usage_type NOT IN ('call', 'sms', 'data')").count() == 0
+    assert "final_amount" in spark.read.parquet(f"{folder}/billing.parquet").columns
+    assert "part_of_day" in spark.read.parquet(f"{folder}/time_dim.parquet").columns
+
+
+def _small_delivery(make, folder, payments):
+    rows = {"usage_data": [use(1, " CALL", "1.00", 10, 1), use(1, " CALL", "1.00", 10, 1), use(2, "mms", "1.00", 10, 1)]}
+    for name in BASE_TABLES:
+        df = payments if name == "payment" else make(name, rows.get(name, []))
+        df.write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_full_reload_fills_stamps_drops_replays_and_names_broken_rules(spark, make, scratch):
+    payments = make("payment", [(1, None, D("5.00"), "completed", 1)]).drop("payment_date")
+    _small_delivery(make, f"{scratch}/in", payments)
+    out = {r.table_name: r for r in load.full_reload_with_audit(spark, f"{scratch}/in", f"{scratch}/out", "2025-06-15 12:00:00").collect()}
+    folder = load.current_tables_folder(spark, f"{scratch}/out")
+    assert str(spark.read.parquet(f"{folder}/payment.parquet").first().payment_date) == "2025-06-15 12:00:00"
+    assert [tuple(r)[:2] for r in spark.read.parquet(f"{folder}/usage_data.parquet").collect()] == [(1, "call")]
+    assert [r.reason for r in spark.read.parquet(f"{folder}/rejected/usage_data.parquet").collect()] == ["domain: usage_type"]
+    assert (out["usage_data"].row_count, out["usage_data"].rejected) == (1, 1)
+
+
+def test_full_reload_shows_nothing_before_its_commit(spark, make, scratch, monkeypatch):
+    _small_delivery(make, f"{scratch}/in", make("payment", []))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(load.RunLog, "commit", stop)
+    with pytest.raises(KeyboardInterrupt):
+        load.full_reload_with_audit(spark, f"{scratch}/in", f"{scratch}/out", "2025-06-15 12:00:00")
+    assert load.current_tables_folder(spark, f"{scratch}/out") is None
+
+
+def test_rekey_refuses_one_key_that_becomes_two(spark, make, scratch):
+    t = Tables(spark, None, customer_profile=make("customer_profile", [customer(1, "a")]))
+    mapping = spark.createDataFrame([(1, 5), (1, 6)], "old_key bigint, new_key bigint")
+    with pytest.raises(referential.RequestRefused):
+        referential.cascade_rekey(t, "customer_profile", mapping, f"{scratch}/x")
+
+
+def test_usage_upsert_refuses_two_corrections_and_repeats_safely(spark, make, scratch):
+    stored = make("usage_data", [use(1, "call", "1.00", 10, 1), use(2, "sms", "1.00", 10, 1)])
+    two = make("usage_data", [use(1, "call", "2.00", 10, 1), use(1, "call", "3.00", 10, 1)])
+    with pytest.raises(load.BatchRejected):
+        load.usage_upsert_by_id(stored, two, f"{scratch}/x")
+    once = load.usage_upsert_by_id(stored, two.limit(1), f"{scratch}/a")
+    again = load.usage_upsert_by_id(once, two.limit(1), f"{scratch}/b")
+    assert sorted(once.collect()) == sorted(again.collect()) and once.count() == 2
+
+
+def test_hours_ignore_the_session_time_zone(spark):
+    from subscriber_analytics.functions.columns import hour_of
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        # Clocks in Berlin went from 02:00 to 03:00 that night.
+        times = spark.sql("SELECT explode(array(timestamp_ntz'2025-03-30 02:30:00', timestamp_ntz'2025-03-30 03:30:00')) AS t")
+        assert [str(r.h) for r in times.select(hour_of("t").alias("h")).collect()] == ["2025-03-30 02:00:00", "2025-03-30 03:00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_customer_upsert_keeps_the_record_that_holds_latest(spark, make):
+    def change(seq, changed, name):
+        return (seq, datetime(2025, 1, changed), 1, name, None, None, 1, date(2024, 1, 1), "active")
+
+    # The third record arrives last but held earlier; the second ties with the first and came later.
+    feed = [change(1, 5, "first"), change(2, 5, "second"), change(3, 2, "late arrival")]
+    for rows in (feed, feed[::-1]):
+        t = Tables(
+            spark, None, customer_profile=make("customer_profile", [customer(1, "stored"), customer(2, "unchanged")]),
+            customer_change=make("customer_change", rows).repartition(3),
+        )
+        assert {r.customer_id: r.full_name for r in customers.customer_upsert(t).collect()} == {1: "second", 2: "unchanged"}
+
+
+def test_tickets_by_employee_merges_names_and_orders_statuses(spark, make):
+    at = datetime(2025, 1, 1)
+
+    def ticket(i, status, employee):
+        return (i, "billing", "made up", status, at, None, None, 1, employee)
+
+    staff = [(1, "Ana Low", None, at, "support", "active"), (2, "ANA LOW", None, at, "support", "active"), (3, "Ben", None, at, "support", "active")]
+    tickets = [ticket(1, "closed", 1), ticket(2, "closed", 2), ticket(3, " Open", 2), ticket(4, "in_progress", 3), ticket(5, "open", 9)]
+    t = Tables(spark, None, employee=make("employee", staff), customer_support=make("customer_support", tickets))
+    got = [(r.employee_name.lower(), r.status, r.ticket_count) for r in support.tickets_by_employee(t).collect()]
+    assert got == [("ana low", "open", 1), ("ana low", "closed", 2), ("ben", "in_progress", 1)]
+
+
+def test_active_elements_by_city_skips_inactive_ones(spark, make):
+    elements = [(1, "a", "tower", "active", 1, 1), (2, "b", "tower", "ACTIVE ", 1, 1), (3, "c", "tower", "inactive", 1, 1), (4, None, "router", "active", 9, 1)]
+    t = Tables(spark, None, network_element=make("network_element", elements), geo_location=make("geo_location", [(1, "Lund", "Sweden")]))
+    assert [tuple(r) for r in network.active_elements_by_city(t).collect()] == [("Lund", "tower", 2)]

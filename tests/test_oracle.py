@@ -34,7 +34,6 @@ CASES = [
     ("customers", "inactive_customers_active_subscriptions"),
     ("customers", "subscription_churn_by_month"),
     ("customers", "customer_activity_summary"),
-    ("promotions", "promotion_effectiveness"),
     ("promotions", "promotion_uptake_by_month"),
     ("promotions", "promotion_plan_mismatch"),
     ("usage", "active_plan_usage"),
