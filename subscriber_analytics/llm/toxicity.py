@@ -144,10 +144,10 @@ def score_windows(model: ToxicityModel, gates: np.ndarray, words: np.ndarray, co
     return owner, start, logits
 
 
-def train(samples: list[tuple[str, int]], epochs: int = 8, batch: int = 128, rate: float = 0.01, seed: int = 5) -> ToxicityModel:
-    """Fit a model to (text, toxic) samples.
+def train(samples: list[tuple[str, int]], updates: int = 160, batch: int = 128, rate: float = 0.01, seed: int = 5) -> ToxicityModel:
+    """Fit a model to (text, toxic) samples in about ``updates`` steps.
 
-    A label is about a whole text. In each epoch the text's window that scores highest stands
+    A label is about a whole text. In each round over the samples the text's window that scores highest stands
     for it, which is how scoring works as well. To begin with, the first dimension of every
     embedding is set to how much likelier the feature is in toxic texts.
     """
@@ -176,8 +176,8 @@ def train(samples: list[tuple[str, int]], epochs: int = 8, batch: int = 128, rat
     first = {k: np.zeros_like(v) for k, v in model.weights.items()}
     second = {k: np.zeros_like(v) for k, v in model.weights.items()}
     step = 0
-    for epoch in range(epochs):
-        if epoch:
+    while step < updates:
+        if step:
             owner, start, logits = score_windows(model, model.gates(every), words, counts)
         else:
             owner, start = window_places(counts)
