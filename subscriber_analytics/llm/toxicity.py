@@ -178,7 +178,9 @@ def train(samples: list[tuple[str, int]], updates: int = 160, batch: int = 128,
     step = 0
     while step < updates:
         if step:
-            owner, start, logits = score_windows(model, model.gates(every), words, counts)
+            # In parts, since the n-grams of all words together take much more room than the words.
+            gates = np.concatenate([model.gates(every[i : i + 20_000]) for i in range(0, len(every), 20_000)])
+            owner, start, logits = score_windows(model, gates, words, counts)
         else:
             owner, start = window_places(counts)
             hint = model.inputs(every)
@@ -250,7 +252,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts.mapInArrow(run, "doc_id bigint, score double")
 
 
-def document_toxicity(spark: SparkSession, folder: str, per_label: int = 1200) -> DataFrame:
+def document_toxicity(spark: SparkSession, folder: str, per_label: int = 900) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     model = train(training_sample(docs, labels.filter(remainder("doc_id", 3) != 1), per_label))
