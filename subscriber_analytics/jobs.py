@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.columns import is_value
-from .plans import billing, customers, integrity, ledger, load, network, promotions, referential, support, usage
+from .plans import billing, churn, customers, integrity, ledger, load, network, promotions, referential, support, usage
 from .session import new_run_folder
 from .sources.tables import Tables
 
@@ -42,6 +42,10 @@ def outstanding_balance_per_bill(spark: SparkSession, folder: str) -> DataFrame:
     return billing.outstanding_balance_per_bill(_t(spark, folder))
 
 
+def customer_account_statement(spark: SparkSession, folder: str) -> DataFrame:
+    return billing.customer_account_statement(_t(spark, folder))
+
+
 def overdue_bills(spark: SparkSession, folder: str) -> DataFrame:
     return billing.overdue_bills(_t(spark, folder), as_of="2025-06-15")
 
@@ -163,6 +167,14 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_identity_clusters(_t(spark, folder))
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_history(_t(spark, folder))
+
+
+def churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.churn_risk(_t(spark, folder), as_of="2025-04-01")
+
+
 # Promotions
 
 
@@ -237,6 +249,18 @@ def approx_daily_active_subscriptions(spark: SparkSession, folder: str) -> DataF
     return usage.approx_daily_active_subscriptions(_t(spark, folder))
 
 
+def unbilled_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.unbilled_usage(_t(spark, folder))
+
+
+def usage_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.usage_retention_by_cohort(_t(spark, folder))
+
+
+def home_to_element_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return network.home_to_element_traffic(_t(spark, folder))
+
+
 # Integrity
 
 

@@ -2,7 +2,7 @@
 
 A global ``row_number()`` moves every row to a single partition. Here the rows are
 range-partitioned on the order key into buckets of similar size, each bucket numbers its
-own rows, and a bucket's offset is the number of rows in the buckets before it. Only the
+own rows as they lie sorted, and a bucket's offset is the number of rows in the buckets before it. Only the
 per-bucket counts (one row per bucket) are combined globally.
 """
 
@@ -30,8 +30,10 @@ def number_in_order(
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucketed = (
         df.repartitionByRange(n, F.col(order_col))
+        .sortWithinPartitions(order_col)
         .withColumn("_bucket", F.spark_partition_id())
-        .withColumn("_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)))
+        # The lower 33 bits count the rows of a partition from 0.
+        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1)
         .checkpoint(eager=True)
     )
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,19 +10,21 @@ by ``name_group``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import folded
 
 
-def fold_names(dim: DataFrame, id_col: str, name_col: str) -> DataFrame:
+def fold_names(dim: DataFrame, id_col: str, name_col: str, fold: Callable[[str], Column] = folded) -> DataFrame:
     """Map each id of a dimension to its name group: (id_col, name_group, display_name).
 
-    Names equal under case- and accent-insensitive collation share a group; every NULL
-    name forms one group whose display_name is NULL.
+    Names that ``fold`` makes equal share a group: by default those that differ only in
+    case and accents. Every NULL name forms one group whose display_name is NULL.
     """
-    w = Window.partitionBy(folded(name_col))
+    w = Window.partitionBy(fold(name_col))
     return dim.select(
         F.col(id_col),
         F.min(id_col).over(w).alias("name_group"),

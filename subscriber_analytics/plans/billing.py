@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_total, final_amount, is_value, month_of
@@ -334,9 +334,11 @@ LIMIT 5
 def latest_bills(t: Tables) -> DataFrame:
     """Per subscription, its bills with the latest billing_period_end, with the customer."""
     bills = bills_with_final(t.billing, "billing_id", "subscription_id", "billing_period_end")
-    latest = bills.groupBy("subscription_id").agg(F.max("billing_period_end").alias("billing_period_end"))
+    newest_first = Window.partitionBy("subscription_id").orderBy(F.col("billing_period_end").desc())
     return (
-        bills.join(latest, ["subscription_id", "billing_period_end"])
+        bills.filter(F.col("billing_period_end").isNotNull())
+        .withColumn("place", F.rank().over(newest_first))
+        .filter("place = 1")
         .join(t.subscription.select("subscription_id", "customer_id"), "subscription_id")
         .join(customer_names(t.customer_profile), "customer_id")
         .select("customer_id", "full_name", "billing_id", "billing_period_end", "final_amount")
@@ -455,3 +457,55 @@ JOIN billing b ON b.subscription_id = s.subscription_id
 LEFT JOIN (SELECT DISTINCT * FROM payment) p ON p.billing_id = b.billing_id
 ORDER BY b.billing_period_start DESC
 """
+
+
+def customer_account_statement(t: Tables) -> DataFrame:
+    """Every customer's bills and completed payments by date, with the balance owed after each.
+
+    Entries without a date come last. On one date bills come before payments.
+    """
+    bills = t.billing.select(
+        "billing_id", "subscription_id", "issue_date", final_amount().alias("amount")
+    ).join(t.subscription.select("subscription_id", "customer_id"), "subscription_id")
+    payments = completed_payments(t.payment, "payment_date", "amount_paid", "billing_id").join(
+        bills.select("billing_id", "customer_id"), "billing_id"
+    )
+    entries = bills.select(
+        "customer_id",
+        F.lit("bill").alias("entry_type"),
+        F.col("billing_id").alias("entry_id"),
+        F.col("issue_date").alias("entry_date"),
+        "amount",
+    ).unionByName(
+        payments.select(
+            "customer_id",
+            F.lit("payment").alias("entry_type"),
+            F.col("payment_id").alias("entry_id"),
+            F.to_date("payment_date").alias("entry_date"),
+            (-F.col("amount_paid")).cast("decimal(11,2)").alias("amount"),
+        )
+    )
+    # A customer has a few bills a month, so one customer's entries fit a task.
+    so_far = (
+        Window.partitionBy("customer_id")
+        .orderBy(F.col("entry_date").asc_nulls_last(), "entry_type", "entry_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return entries.withColumn("balance", F.sum("amount").over(so_far).cast("decimal(21,2)"))
+
+
+CUSTOMER_ACCOUNT_STATEMENT_SQL = """
+WITH b AS (
+  SELECT s.customer_id, b.billing_id, b.issue_date, coalesce(b.total_amount, 0) - coalesce(b.discount_amount, 0) AS amount
+  FROM billing b JOIN subscription s ON s.subscription_id = b.subscription_id
+), e AS (
+  SELECT customer_id, 'bill' AS entry_type, billing_id AS entry_id, issue_date AS entry_date, amount FROM b
+  UNION ALL
+  SELECT b.customer_id, 'payment', p.payment_id, CAST(p.payment_date AS DATE), -p.amount_paid
+  FROM (SELECT DISTINCT * FROM payment) p JOIN b ON b.billing_id = p.billing_id
+  WHERE lower(trim(p.payment_status)) = 'completed'
+)
+SELECT *, sum(amount) OVER (PARTITION BY customer_id ORDER BY entry_date NULLS LAST, entry_type, entry_id
+                            ROWS UNBOUNDED PRECEDING) AS balance
+FROM e
+"""

@@ -6,7 +6,7 @@ report counts distinct customer ids and attaches one name per customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_total, final_amount, is_value, month_of, norm
@@ -94,7 +94,10 @@ SELECT plan_id, month, sum(s) AS starts, sum(e) AS ends, sum(s) - sum(e) AS net
 
 
 def customer_activity_summary(t: Tables) -> DataFrame:
-    """One overview row per customer: subscriptions, bills, payments, ledger and tickets."""
+    """One overview row per customer: subscriptions, bills, payments, ledger and tickets.
+
+    Subscription, bill and ticket ids are unique in their tables, so rows are counted.
+    """
     paid_per_bill = completed_payments(t.payment, "billing_id", "amount_paid").groupBy("billing_id").agg(
         F.sum("amount_paid").alias("paid")
     )
@@ -103,7 +106,7 @@ def customer_activity_summary(t: Tables) -> DataFrame:
         .join(paid_per_bill, "billing_id", "left")
         .groupBy("subscription_id")
         .agg(
-            F.count_distinct("billing_id").alias("bills"),
+            F.count("billing_id").alias("bills"),
             F.sum("fa").alias("billed"),
             F.sum("paid").alias("paid"),
         )
@@ -113,10 +116,8 @@ def customer_activity_summary(t: Tables) -> DataFrame:
         .join(per_sub_bills, "subscription_id", "left")
         .groupBy("customer_id")
         .agg(
-            F.count_distinct("subscription_id").alias("subscriptions"),
-            F.count_distinct(F.when(is_value("status", "active"), F.col("subscription_id"))).alias(
-                "active_subscriptions"
-            ),
+            F.count("subscription_id").alias("subscriptions"),
+            F.count_if(is_value("status", "active")).alias("active_subscriptions"),
             F.sum("bills").alias("bills"),
             F.sum("billed").alias("billed"),
             F.sum("paid").alias("paid"),
@@ -124,10 +125,8 @@ def customer_activity_summary(t: Tables) -> DataFrame:
     )
     ledger = t.ledger.groupBy("customer_id").agg(F.count(F.lit(1)).alias("transactions"))
     tickets = t.customer_support.groupBy("customer_id").agg(
-        F.count_distinct("support_id").alias("tickets"),
-        F.count_distinct(F.when(norm("status").isin("open", "in_progress"), F.col("support_id"))).alias(
-            "open_tickets"
-        ),
+        F.count("support_id").alias("tickets"),
+        F.count_if(norm("status").isin("open", "in_progress")).alias("open_tickets"),
     )
     zero = F.lit(0)
     return (
@@ -213,3 +212,46 @@ def customer_upsert(t: Tables) -> DataFrame:
     holds. Records that arrive late don't replace newer ones.
     """
     return upsert_latest(t.customer_profile, t.customer_change, "customer_id", ("changed_at", "change_seq"))
+
+
+VERSION_COLUMNS = ("full_name", "phone", "email", "location_id", "registration_date", "status")
+
+
+def customer_history(t: Tables) -> DataFrame:
+    """Every version of every customer's record with the period in which it held.
+
+    Records take their place by ``changed_at``, however late they arrive; of records of one
+    time the last to arrive counts. Records that change nothing extend the version before.
+    ``valid_to`` is NULL for the version that still holds.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("changed_at", "change_seq")
+    record = F.struct(*VERSION_COLUMNS)
+    return (
+        t.customer_change.withColumn("next_at", F.lead("changed_at").over(in_time))
+        .filter(~F.col("next_at").eqNullSafe(F.col("changed_at")))
+        .withColumn("before", F.lag(record).over(in_time))
+        .filter(~F.col("before").eqNullSafe(record))
+        .select(
+            "customer_id",
+            F.col("changed_at").alias("valid_from"),
+            F.lead("changed_at").over(in_time).alias("valid_to"),
+            *VERSION_COLUMNS,
+        )
+    )
+
+
+CUSTOMER_HISTORY_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM customer_change
+  QUALIFY change_seq = max(change_seq) OVER (PARTITION BY customer_id, changed_at)
+), v AS (
+  SELECT *, row(full_name, phone, email, location_id, registration_date, status) AS now,
+         lag(row(full_name, phone, email, location_id, registration_date, status))
+           OVER (PARTITION BY customer_id ORDER BY changed_at) AS before
+  FROM r
+)
+SELECT customer_id, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at) AS valid_to,
+       full_name, phone, email, location_id, registration_date, status
+FROM v WHERE before IS NULL OR now IS DISTINCT FROM before
+"""

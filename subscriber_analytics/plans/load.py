@@ -19,6 +19,7 @@ from ..schema import BASE_TABLES, CHECKS, DATE_ORDER, LOAD_TIME, LONG, NULL, SNA
 from ..sources.runlog import RunLog
 from ..sources.tables import Tables, read_table, table_path
 from . import integrity
+from .ledger import customer_ledger
 from .usage import plan_usage_totals
 
 
@@ -160,6 +161,12 @@ def posted_ledger(stored: DataFrame, log_path: str) -> DataFrame:
     return stored.select(*LEDGER_COLUMNS).unionByName(log.rows("accepted", schema))
 
 
+def posted_customer_ledger(stored: DataFrame, log_path: str, customer_id: int) -> DataFrame:
+    """One customer's movements after the postings, newest first."""
+    posted = Tables(stored.sparkSession, None, ledger=posted_ledger(stored, log_path))
+    return customer_ledger(posted, customer_id)
+
+
 def rejected_ledger_rows(spark: SparkSession, log_path: str, order_col: str = "batch_seq") -> DataFrame:
     """Rows set aside by committed postings, with the ids they were assigned."""
     schema = TABLES["ledger"].struct().add(order_col, LONG)
@@ -246,20 +253,12 @@ def quarantine_invalid_usage(t: Tables, target: str) -> DataFrame:
 
     Rules in order: 'required' (amount NULL), 'domain' (type not call/sms/data after
     trimming and lower-casing), 'subscription' (unknown subscription), 'time' (unknown
-    instant). Writes ``clean`` (type normalised) and ``quarantine`` (with reason) under
-    ``target`` and returns (usage_id, outcome) with outcome 'clean' or the first rule.
+    instant). Writes the rows once to ``target``, partitioned by ``outcome``: 'clean' (type
+    normalised) or the first rule a row breaks. Returns (usage_id, outcome).
     """
     usage = t.usage_data.distinct()
-    known_sub = (
-        usage.select("subscription_id").distinct()
-        .join(t.subscription.select("subscription_id"), "subscription_id", "left_semi")
-        .withColumn("_sub", F.lit(True))
-    )
-    known_time = (
-        usage.select("time_id").distinct()
-        .join(t.time_dim.select("time_id"), "time_id", "left_semi")
-        .withColumn("_time", F.lit(True))
-    )
+    known_sub = t.subscription.select("subscription_id").distinct().withColumn("_sub", F.lit(True))
+    known_time = t.time_dim.select("time_id").distinct().withColumn("_time", F.lit(True))
     outcome = (
         F.when(F.col("amount").isNull(), "required")
         .when(~norm("usage_type").isin("call", "sms", "data") | F.col("usage_type").isNull(), "domain")
@@ -272,15 +271,11 @@ def quarantine_invalid_usage(t: Tables, target: str) -> DataFrame:
         .join(known_time, "time_id", "left")
         .withColumn("outcome", outcome)
     )
-    cols = TABLES["usage_data"].column_names
-    judged.select(*cols, "outcome").write.mode("errorifexists").parquet(f"{target}/judged")
-    written = t.spark.read.parquet(f"{target}/judged")
-    written.filter(F.col("outcome") == "clean").withColumn("usage_type", norm("usage_type")).select(*cols).write.mode(
-        "errorifexists"
-    ).parquet(f"{target}/clean")
-    written.filter(F.col("outcome") != "clean").withColumnRenamed("outcome", "reason").write.mode(
-        "errorifexists"
-    ).parquet(f"{target}/quarantine")
+    loaded_type = F.when(F.col("outcome") == "clean", norm("usage_type")).otherwise(F.col("usage_type"))
+    judged.withColumn("usage_type", loaded_type).select(*TABLES["usage_data"].column_names, "outcome").write.partitionBy(
+        "outcome"
+    ).mode("errorifexists").parquet(target)
+    written = t.spark.read.parquet(target)
     return written.select("usage_id", "outcome")
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_value, norm
+from ..functions.columns import as_total, is_value, norm, typed_amount
+from ..operators.asof import with_valid_record
 from ..operators.names import fold_names
 from ..sources.tables import Tables
+from .common import distinct_usage
 
 
 def active_elements_by_city(t: Tables) -> DataFrame:
@@ -26,3 +28,44 @@ def active_elements_by_city(t: Tables) -> DataFrame:
         .select("city", "element_type", "active_elements")
         .orderBy("city", "element_type")
     )
+
+
+def home_to_element_traffic(t: Tables) -> DataFrame:
+    """Traffic between where customers live and where the elements that serve them stand.
+
+    A customer's home is that of the record valid at the instant of use, so a move changes
+    nothing for usage before it. Homes unknown at the time are NULL.
+    """
+    usage = distinct_usage(t.usage_data, "usage_type", "amount", "subscription_id", "network_element_id", "time_id")
+    served = (
+        usage.join(t.time_dim.select("time_id", "full_timestamp"), "time_id")
+        .join(t.subscription.select("subscription_id", "customer_id"), "subscription_id")
+        .join(t.network_element.select("network_element_id", F.col("location_id").alias("element_location_id")), "network_element_id")
+        .select("subscription_id", "customer_id", "full_timestamp", "element_location_id", typed_amount("data").alias("mb"))
+    )
+    placed = with_valid_record(
+        served, t.customer_change, "customer_id", "full_timestamp", "changed_at", "change_seq", ["location_id"]
+    )
+    return placed.groupBy(F.col("location_id").alias("home_location_id"), "element_location_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("subscription_id").alias("subscriptions"),
+        as_total(F.coalesce(F.sum("mb"), F.lit(0))).alias("data_mb"),
+    )
+
+
+HOME_TO_ELEMENT_TRAFFIC_SQL = """
+WITH c AS (
+  SELECT DISTINCT customer_id, changed_at, location_id FROM customer_change
+  QUALIFY change_seq = max(change_seq) OVER (PARTITION BY customer_id, changed_at)
+), u AS (
+  SELECT u.*, t.full_timestamp, s.customer_id, n.location_id AS element_location_id
+  FROM (SELECT DISTINCT * FROM usage_data) u JOIN time_dim t ON t.time_id = u.time_id
+  JOIN subscription s ON s.subscription_id = u.subscription_id
+  JOIN network_element n ON n.network_element_id = u.network_element_id
+)
+SELECT c.location_id AS home_location_id, u.element_location_id, count(*) AS records,
+       count(DISTINCT u.subscription_id) AS subscriptions,
+       coalesce(sum(u.amount) FILTER (lower(trim(u.usage_type)) = 'data'), 0) AS data_mb
+FROM u ASOF LEFT JOIN c ON c.customer_id = u.customer_id AND u.full_timestamp >= c.changed_at
+GROUP BY 1, 2
+"""

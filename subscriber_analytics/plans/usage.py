@@ -5,9 +5,10 @@ fleet subscription carries a large share of the records, and some instants and n
 elements are far busier than others. Every report therefore
 
 1. removes replays with a shuffle on ``usage_id`` (uniformly spread), then
-2. aggregates to the grain it needs (per subscription, per instant, per element)
-   before joining anything, so a hot key collapses to one row per task map-side, and
-3. only then joins the dimensions, whose join inputs are now small.
+2. attaches the instant where the report needs it (``time_id`` is spread evenly),
+3. aggregates to the grain it needs (per subscription, day or element), so a hot key
+   collapses to one row per task map-side, and
+4. only then joins the dimensions, whose join inputs are now small.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_total, hour_of, is_value, mb_to_gb, month_of, norm, part_of_day
+from ..functions.columns import as_total, hour_of, is_value, mb_to_gb, month_of, norm, part_of_day, typed_amount
 from ..operators.names import customer_names, fold_names
 from ..operators.sessions import sessionize
 from ..sources.tables import Tables
@@ -45,7 +46,7 @@ def active_plan_usage(t: Tables, start: datetime | str = MAY_2025[0], end: datet
     """Usage in [start, end) on active subscriptions, per customer and plan name."""
     per_sub = _per_subscription(_window_usage(t, start, end))
     subs = t.subscription.filter(is_value("status", "active")).select("subscription_id", "customer_id", "plan_id")
-    plans = fold_names(t.service_plan, "plan_id", "plan_name")
+    plans = fold_names(t.service_plan, "plan_id", "plan_name", fold=F.lower)
     per_customer_plan = (
         per_sub.join(subs, "subscription_id")
         .join(plans, "plan_id")
@@ -70,7 +71,7 @@ ACTIVE_PLAN_USAGE_SQL = """
 WITH u AS (
   SELECT DISTINCT ud.* FROM usage_data ud JOIN time_dim t ON t.time_id = ud.time_id
   WHERE t.full_timestamp >= TIMESTAMP '2025-05-01 00:00:00' AND t.full_timestamp < TIMESTAMP '2025-06-01 00:00:00'
-), p AS (SELECT plan_id, lower(strip_accents(plan_name)) AS k, plan_name FROM service_plan),
+), p AS (SELECT plan_id, lower(plan_name) AS k, plan_name FROM service_plan),
 g AS (SELECT k, min(plan_name) AS plan_name FROM p GROUP BY k),
 c AS (SELECT customer_id, min(full_name) AS full_name FROM customer_profile GROUP BY customer_id)
 SELECT c.customer_id, c.full_name, g.plan_name,
@@ -170,14 +171,20 @@ GROUP BY sp.plan_id
 """
 
 
-def _per_instant(t: Tables, *keys: str) -> DataFrame:
-    """Distinct usage reduced to (time_id, *keys) with record counts and per-type sums,
-    joined to its instant (rows with unknown instants drop out)."""
-    usage = distinct_usage(t.usage_data, "usage_type", "amount", "time_id", *[k for k in keys if k != "usage_type"])
-    grouped = usage.groupBy("time_id", *keys).agg(F.count(F.lit(1)).alias("records"), *usage_sums())
+def _per_instant(t: Tables) -> DataFrame:
+    """Distinct usage reduced to time_id with record counts and per-type sums, joined to its
+    instant (rows with unknown instants drop out)."""
+    usage = distinct_usage(t.usage_data, "usage_type", "amount", "time_id")
+    grouped = usage.groupBy("time_id").agg(F.count(F.lit(1)).alias("records"), *usage_sums())
     return grouped.join(t.time_dim.select("time_id", "full_timestamp"), "time_id")
 
 
+def _timed_usage(t: Tables, *cols: str) -> DataFrame:
+    """Distinct usage rows with their instant (rows with unknown instants drop out)."""
+    usage = distinct_usage(t.usage_data, "time_id", *cols)
+    return usage.join(t.time_dim.select("time_id", "full_timestamp"), "time_id")
+
+
 def _usage_profile(per_instant: DataFrame, label: str) -> DataFrame:
     return per_instant.groupBy(label).agg(
         F.sum("records").cast("bigint").alias("records"),
@@ -223,14 +230,9 @@ GROUP BY 1
 
 def daily_usage_by_type(t: Tables) -> DataFrame:
     """Daily usage records and summed amount per normalised usage type."""
-    usage = distinct_usage(t.usage_data, "usage_type", "amount", "time_id")
-    per_instant = usage.groupBy("time_id", norm("usage_type").alias("usage_type")).agg(
-        F.count(F.lit(1)).alias("records"), F.sum("amount").alias("amount")
-    )
-    return (
-        per_instant.join(t.time_dim.select("time_id", F.to_date("full_timestamp").alias("usage_date")), "time_id")
-        .groupBy("usage_date", "usage_type")
-        .agg(F.sum("records").cast("bigint").alias("records"), as_total(F.sum("amount")).alias("amount"))
+    usage = _timed_usage(t, "usage_type", "amount")
+    return usage.groupBy(F.to_date("full_timestamp").alias("usage_date"), norm("usage_type").alias("usage_type")).agg(
+        F.count(F.lit(1)).alias("records"), as_total(F.sum("amount")).alias("amount")
     )
 
 
@@ -244,8 +246,8 @@ GROUP BY 1, 2
 
 def plan_allowance_utilization(t: Tables) -> DataFrame:
     """Per subscription and month: call, SMS and data used against the plan's allowances."""
-    per_instant = _per_instant(t, "subscription_id")
-    monthly = per_instant.groupBy("subscription_id", month_of("full_timestamp").alias("month")).agg(*resum(*SUMS))
+    usage = _timed_usage(t, "subscription_id", "usage_type", "amount")
+    monthly = usage.groupBy("subscription_id", month_of("full_timestamp").alias("month")).agg(*usage_sums())
     plans = t.subscription.select("subscription_id", "plan_id").join(
         t.service_plan.select(
             "plan_id",
@@ -334,10 +336,10 @@ ORDER BY data_mb DESC, network_element_id ASC LIMIT 20
 
 def hourly_element_load(t: Tables) -> DataFrame:
     """Usage records and data MB per network element and clock hour."""
-    per = _per_instant(t, "network_element_id")
-    return per.groupBy("network_element_id", hour_of("full_timestamp").alias("hour_start")).agg(
-        F.sum("records").cast("bigint").alias("records"),
-        as_total(F.coalesce(F.sum("data"), F.lit(0))).alias("data_mb"),
+    usage = _timed_usage(t, "network_element_id", "usage_type", "amount")
+    return usage.groupBy("network_element_id", hour_of("full_timestamp").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"),
+        as_total(F.coalesce(F.sum(typed_amount("data")), F.lit(0))).alias("data_mb"),
     )
 
 
@@ -428,3 +430,89 @@ def approx_daily_active_subscriptions(t: Tables, rsd: float = 0.01) -> DataFrame
         .groupBy("usage_date")
         .agg(F.approx_count_distinct("subscription_id", rsd).cast("double").alias("active_subscriptions"))
     )
+
+
+def unbilled_usage(t: Tables) -> DataFrame:
+    """Usage on days that no bill of its subscription covers, per subscription and month.
+
+    Usage is reduced to one row per subscription and day before bills are looked up, so a
+    pooled subscription brings a few hundred rows to the comparison with its periods.
+    """
+    daily = (
+        _timed_usage(t, "subscription_id", "usage_type", "amount")
+        .groupBy("subscription_id", F.to_date("full_timestamp").alias("day"))
+        .agg(F.count(F.lit(1)).alias("records"), *usage_sums())
+    )
+    periods = t.billing.select(
+        F.col("subscription_id").alias("billed_id"), "billing_period_start", "billing_period_end"
+    ).distinct()
+    covers = (F.col("subscription_id") == F.col("billed_id")) & F.col("day").between(
+        F.col("billing_period_start"), F.col("billing_period_end")
+    )
+    zero = F.lit(0)
+    return (
+        daily.join(periods, covers, "left_anti")
+        .groupBy("subscription_id", month_of("day").alias("month"))
+        .agg(
+            F.sum("records").cast("bigint").alias("records"),
+            as_total(F.coalesce(F.sum("call"), zero)).alias("call_minutes"),
+            as_total(F.coalesce(F.sum("data"), zero)).alias("data_mb"),
+            as_total(F.coalesce(F.sum("sms"), zero)).alias("sms_count"),
+        )
+    )
+
+
+UNBILLED_USAGE_SQL = """
+SELECT u.subscription_id, strftime(t.full_timestamp, '%Y-%m') AS month, count(*) AS records,
+       coalesce(sum(u.amount) FILTER (lower(trim(u.usage_type)) = 'call'), 0) AS call_minutes,
+       coalesce(sum(u.amount) FILTER (lower(trim(u.usage_type)) = 'data'), 0) AS data_mb,
+       coalesce(sum(u.amount) FILTER (lower(trim(u.usage_type)) = 'sms'), 0) AS sms_count
+FROM (SELECT DISTINCT * FROM usage_data) u JOIN time_dim t ON t.time_id = u.time_id
+WHERE NOT EXISTS (
+  SELECT 1 FROM billing b WHERE b.subscription_id = u.subscription_id
+    AND CAST(t.full_timestamp AS DATE) BETWEEN b.billing_period_start AND b.billing_period_end)
+GROUP BY 1, 2
+"""
+
+
+def usage_retention_by_cohort(t: Tables) -> DataFrame:
+    """Of the subscriptions started in a month, how many are in use so many months later."""
+    used = (
+        t.usage_data.select("subscription_id", "time_id")
+        .join(t.time_dim.select("time_id", F.trunc("full_timestamp", "month").alias("used_month")), "time_id")
+        .select("subscription_id", "used_month")
+        .distinct()
+    )
+    started = t.subscription.select("subscription_id", F.trunc("start_date", "month").alias("start_month")).distinct()
+    sizes = started.groupBy("start_month").agg(F.count("subscription_id").alias("subscriptions"))
+    active = (
+        used.join(started, "subscription_id")
+        .filter(F.col("used_month") >= F.col("start_month"))
+        .groupBy("start_month", F.months_between("used_month", "start_month").cast("int").alias("months_since_start"))
+        .agg(F.count("subscription_id").alias("active_subscriptions"))
+    )
+    return active.join(sizes, "start_month").select(
+        month_of("start_month").alias("cohort_month"),
+        "months_since_start",
+        "subscriptions",
+        "active_subscriptions",
+        (F.col("active_subscriptions") / F.col("subscriptions")).alias("retention"),
+    )
+
+
+USAGE_RETENTION_BY_COHORT_SQL = """
+WITH c AS (
+  SELECT strftime(start_date, '%Y-%m') AS cohort_month, count(DISTINCT subscription_id) AS subscriptions
+  FROM subscription GROUP BY 1
+), a AS (
+  SELECT strftime(s.start_date, '%Y-%m') AS cohort_month,
+         datediff('month', s.start_date, CAST(t.full_timestamp AS DATE)) AS months_since_start,
+         count(DISTINCT s.subscription_id) AS active_subscriptions
+  FROM usage_data u JOIN time_dim t ON t.time_id = u.time_id
+  JOIN subscription s ON s.subscription_id = u.subscription_id
+  GROUP BY 1, 2
+)
+SELECT a.cohort_month, a.months_since_start, c.subscriptions, a.active_subscriptions,
+       a.active_subscriptions / c.subscriptions AS retention
+FROM a JOIN c ON c.cohort_month = a.cohort_month WHERE a.months_since_start >= 0
+"""

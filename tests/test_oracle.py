@@ -49,6 +49,11 @@ CASES = [
     ("usage", "subscriptions_without_usage"),
     ("usage", "usage_outside_subscription_dates"),
     ("usage", "usage_sessions"),
+    ("billing", "customer_account_statement"),
+    ("customers", "customer_history"),
+    ("network", "home_to_element_traffic"),
+    ("usage", "unbilled_usage"),
+    ("usage", "usage_retention_by_cohort"),
     ("integrity", "audit_primary_keys"),
     ("integrity", "audit_unique"),
     ("integrity", "audit_required"),
