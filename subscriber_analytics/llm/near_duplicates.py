@@ -4,8 +4,9 @@ Signatures follow BagMinHash: every shingle runs Poisson processes over the rang
 weight, the number of times it occurs. That range is divided at powers of two, so a shingle
 that occurs n times costs log n processes. A point of a process falls on a random register,
 which keeps the earliest. Two documents agree on a register with a probability equal to the
-overlap of their shingle multisets. Documents that agree on all registers of a band are
-compared in full.
+overlap of their shingle multisets. Of the documents that agree on all registers of a band,
+every two are compared in full unless a chain of links already joins them: first all with a
+few representatives, then what is still apart in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from .words import encoded, hash_words, mix, windows
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 25, 5
 REGISTERS = BANDS * BAND_ROWS
+# Words of a band's documents that are compared in one block, on average.
+BLOCK_WORDS = 1 << 18
 
 
 def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -120,7 +123,73 @@ def _verifier(similarity: float):
     return run
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def _block_links(similarity: float):
+    """Links between the two sides of a block, but for documents that links already join."""
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, groups = (block.column(c).to_numpy() for c in ("doc_id", "component"))
+        near, far = block.column("side").to_numpy() <= 0, block.column("side").to_numpy() >= 0
+        words, counts = hash_words(encoded(block.column("text")))
+        sets = [shingles(t) for t in np.split(words, np.cumsum(counts)[:-1])]
+        sizes = np.array([len(x) for x in sets])
+        owners, hashes, weights = weigh(np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets))
+        names, hashes = np.unique(hashes, return_inverse=True)
+        begins = np.searchsorted(owners, np.arange(len(sets) + 1))
+        groups, own, links = groups.copy(), np.zeros(len(names), np.int64), []
+        # Those that share most bands link most others, which then needn't meet.
+        for i in np.argsort(-block.column("shared").to_numpy(), kind="stable"):
+            apart = far & (groups != groups[i])
+            if not near[i] or not apart.any():
+                continue
+            mine = slice(begins[i], begins[i + 1])
+            own[hashes[mine]] = weights[mine]
+            both = np.bincount(owners, np.minimum(weights, own[hashes]), len(sets))
+            own[hashes[mine]] = 0
+            alike = np.flatnonzero(apart & (both / np.maximum(1, sizes + sizes[i] - both) >= similarity))
+            links += [(ids[i], ids[j]) for j in alike]
+            groups[np.isin(groups, groups[alike])] = groups[i]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _remaining_links(crowded: DataFrame, components: DataFrame, texts: DataFrame, similarity: float, block_words: int) -> DataFrame | None:
+    """Links between members of a band that are in different components; None if there are no such members.
+
+    A band's members are dealt to blocks of about ``block_words`` words, and every two blocks
+    meet in a task of their own.
+    """
+    placed = stored(
+        crowded.filter("doc_id not in (low, high, centre)")
+        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("band", "doc_id", "n_words", "shared", F.coalesce("component", "doc_id").alias("component")),
+        "band-members",
+    )
+    apart = stored(
+        placed.groupBy("band")
+        .agg(F.min("component").alias("first"), F.max("component").alias("last"), F.ceil(F.sum("n_words") / block_words).cast("int").alias("blocks"))
+        .filter("first < last")
+        .select("band", "blocks"),
+        "bands-apart",
+    )
+    if apart.isEmpty():
+        return None
+    # A document goes to each pair of blocks that has its own: side 0 within it, else -1 or 1.
+    dealt = (
+        placed.join(apart, "band")
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+            F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "doc_id", "component", "shared",
+        )
+    )
+    blocks = dealt.join(texts, "doc_id").groupBy("band", "i", "j")
+    return stored(blocks.applyInArrow(_block_links(similarity), "a bigint, b bigint"), "remaining-links")
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(doc_id, class_id, class_size) for every doc_id; class_id is its class's smallest doc_id.
 
     Documents are in one class if a chain of pairs with at least ``similarity`` links them.
@@ -136,14 +205,22 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     # Grouping by the length too makes the join below exchange this side as well, so that
     # adaptive execution may split a text with very many copies.
     first = signed.filter("n_words > 0").groupBy("content", "n_words").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-    distinct = stored(first.select("content", "first.*"), "distinct-texts")
-    banded = distinct.select("doc_id", F.explode("bands").alias("band"))
-    # Within a band, everyone meets the smallest and the largest doc_id instead of everyone.
-    meeting = banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+    distinct = stored(first.select("content", "n_words", "first.*"), "distinct-texts")
+    banded = distinct.select("doc_id", "n_words", F.explode("bands").alias("band"))
+    # Within a band, everyone first meets the smallest and the largest doc_id.
+    meeting = banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).filter("low < high")
     met = banded.join(stored(meeting, "band-meetings"), "band")
+    # If there are more than these and one other, everyone also meets the member that agrees
+    # with most documents over all bands, such as the original of many edited copies.
+    crowded = stored(met.filter("n > 3"), "crowded-bands")
+    agreeing = stored(crowded.groupBy("doc_id").agg(F.sum("n").alias("shared")), "agreeing")
+    ranked = crowded.join(agreeing, "doc_id")
+    centres = stored(ranked.groupBy("band").agg(F.max_by("doc_id", F.struct("shared", "doc_id")).alias("centre")), "band-centres")
+    crowded = stored(ranked.join(centres, "band"), "ranked-members")
     pairs = (
         met.select(F.explode(F.array(F.struct(F.col("low").alias("b"), F.col("doc_id").alias("a")), F.struct(F.col("doc_id").alias("b"), F.col("high").alias("a")))).alias("p"))
         .select("p.*")
+        .unionByName(crowded.select(F.greatest("centre", "doc_id").alias("a"), F.least("centre", "doc_id").alias("b")))
         .filter("a != b")
         .distinct()
     )
@@ -153,6 +230,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     compared = pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b")
     links = stored(compared.mapInArrow(_verifier(similarity), "a bigint, b bigint"), "near-links")
     components = connected_components(links, "a", "b")
+    further = _remaining_links(crowded, components, texts, similarity, block_words)
+    if further is not None and not further.isEmpty():
+        components = connected_components(links.unionByName(further), "a", "b")
     classes = (
         distinct.select("content", "doc_id")
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")

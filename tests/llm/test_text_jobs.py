@@ -121,6 +121,31 @@ def test_near_duplicates_link_edited_copies_only(docs):
     assert got[11] == got[12] == (11, 2)
 
 
+def test_copies_of_one_original_are_linked_wherever_its_id_lies(docs):
+    base = prose(1, 304, 5000).split()
+    rng = random.Random(2)
+    # Copies differ from their original at five places each, and so more from each other.
+    copies = [" ".join("edited" + str(i) if k in at else w for k, w in enumerate(base)) for i in range(100) for at in [rng.sample(range(3, 300), 5)]]
+    texts = [*copies[:50], " ".join(base), *copies[50:]]
+    got = near_duplicates.near_duplicates(docs(texts)).collect()
+    assert {(r.class_id, r.class_size) for r in got} == {(1, 101)}
+
+
+@pytest.mark.parametrize("block_words", [1 << 18, 3000])
+def test_every_two_members_of_a_band_are_compared_unless_linked(docs, monkeypatch, block_words):
+    # All documents meet in one band, so that only comparisons part them.
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda registers: np.zeros((len(registers), 1), np.int64))
+    texts = []
+    for i in range(12):
+        base = prose(i, 200, 5000).split()
+        texts += [" ".join(base[:k] + ["edited"] + base[k + 1 :]) for k in (20, 90, 160)]
+    random.Random(1).shuffle(texts)
+    sets = [Counter(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    alike = [[j for j, b in enumerate(sets, 1) if (a & b).total() >= 0.8 * (a | b).total()] for a in sets]
+    got = near_duplicates.near_duplicates(docs(texts), block_words=block_words).collect()
+    assert {r.doc_id: (r.class_id, r.class_size) for r in got} == {i: (same[0], 3) for i, same in enumerate(alike, 1)}
+
+
 def edits(passage, text):
     row = [0] * (len(text) + 1)
     for i, c in enumerate(passage, 1):
