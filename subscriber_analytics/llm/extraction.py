@@ -22,13 +22,18 @@ from .frames import read, stored
 
 # Elements whose content isn't text of the page.
 SILENT = frozenset("script style noscript template svg head title iframe object select textarea button".split())
-# Elements around the main text, by name or by a word of their class, id or role.
+# Elements around the main text, by tag or by a whole class name, id or role.
 ASIDE_TAGS = frozenset("nav header footer aside form menu dialog".split())
-ASIDE_WORDS = frozenset(
+ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disclaimer disqus footer menu nav navbar navigation newsletter notice pagination popup promo related search "
-    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "share sharing sidebar social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-unit comment-form comment-list comments-area comments-section cookie-banner cookie-consent "
+    "cookie-notice main-menu main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup page-footer related-articles "
+    "related-posts search-form share-buttons site-footer site-nav site-navigation social-links social-share widget-area".split()
 )
+# Elements that hold the main text. What their names or those around them say is about layout.
+MAIN_TAGS = frozenset(("html", "body", "main", "article"))
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var "
@@ -41,7 +46,6 @@ MAX_DEPTH = 200
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|</([a-zA-Z][^\s/>]*)[^>]*(?:>|$)|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-WORD = re.compile(r"[a-z]+")
 
 
 class Node:
@@ -56,7 +60,10 @@ class Node:
         self.tag, self.parts = tag, []
         names = " ".join(a or b or c for a, b, c in LABEL.findall(attributes)) if attributes else ""
         self.label = tag + ("." + re.sub(r"\d+", "", names) if names else "")
-        self.aside = tag in ASIDE_TAGS or (bool(names) and not ASIDE_WORDS.isdisjoint(WORD.findall(names.lower())))
+        # Names may be numbered, as in comment-12.
+        self.aside = tag in ASIDE_TAGS or (
+            bool(names) and tag not in MAIN_TAGS and not ASIDE_NAMES.isdisjoint(n.rstrip("0123456789-_") for n in names.lower().split())
+        )
 
 
 def parse(page: str) -> Node:
@@ -86,6 +93,9 @@ def parse(page: str) -> Node:
                         del stack[depth:]
                     elif stack[depth].tag not in INLINE:
                         break
+            if tag in MAIN_TAGS:
+                for around in stack:
+                    around.aside = around.tag in ASIDE_TAGS
             node = Node(tag, match[3])
             stack[-1].parts.append(node)
             if tag in SILENT:

@@ -80,6 +80,20 @@ def test_extraction_drops_what_pages_of_a_host_share(spark):
     assert (got[10], got[11], got[12], got[13]) == ("", "", "plain < text", "deep") and got[14].startswith("whole")
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<body class='has-sidebar search'><p>whole</p></body>",
+        "<div class='content no-sidebar'><p>whole</p></div>",
+        "<article class='post comments-open widget'><p>whole</p></article>",
+        "<div class='widget'><div id=social><main><p>whole</p></main></div></div>",
+        "<p>whole</p><div class='box sidebar'>x</div><div id='comment-12'>x</div><div class='site-footer'>x</div><p role=banner>x</p>",
+    ],
+)
+def test_names_drop_asides_but_not_what_holds_the_main_text(html):
+    assert [text for _, text, _ in extraction.blocks(html, None)] == ["whole"]
+
+
 def test_tree_matching_keeps_order():
     a = ("r", (("a", ()), ("b", (("c", ()),)), ("d", ())))
     b = ("r", (("b", (("c", ()), ("e", ()))), ("a", ()), ("d", ())))
