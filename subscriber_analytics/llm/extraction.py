@@ -248,16 +248,18 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def induce_wrappers(pages: DataFrame, min_pages: int = 3) -> DataFrame:
+def induce_wrappers(pages: DataFrame, min_pages: int = 3, min_share: float = 0.5) -> DataFrame:
     """(host, outline, template) from all ``pages``, given as host and html.
 
     ``outline`` is the host's most frequent block structure and ``template`` the slots that
-    hold the same text on at least ``min_pages`` pages that differ elsewhere. A heading is
-    never template: similar pages share it because they share a subject.
+    hold the same text on at least ``min_pages`` pages that differ elsewhere, and on
+    ``min_share`` of all pages: a quotation that some articles share is no template. A heading
+    is never template: similar pages share it because they share a subject.
     """
     counted = pages.select("host", "html").mapInArrow(_outlines, "host string, outline string").groupBy("host", "outline").count()
     references = stored(
-        counted.groupBy("host").agg(F.max_by("outline", F.struct("count", "outline")).alias("outline")), "page-outlines"
+        counted.groupBy("host").agg(F.max_by("outline", F.struct("count", "outline")).alias("outline"), F.sum("count").alias("pages")),
+        "page-outlines",
     )
     slotted = pages.join(references, "host").select("host", "html", "outline")
     texts = slotted.mapInArrow(_slot_texts, "host string, slot string, text bigint, body bigint")
@@ -268,9 +270,11 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3) -> DataFrame:
             *[f(c).alias(f"{f.__name__}_{c}") for c in ("text", "body") for f in (F.min, F.max)],
         )
         .filter((F.col("n") >= min_pages) & (F.col("min_text") == F.col("max_text")) & (F.col("min_body") != F.col("max_body")))
+        .join(references.select("host", "pages"), "host")
+        .filter(F.col("n") >= min_share * F.col("pages"))
     )
     template = constant.groupBy("host").agg(F.sort_array(F.collect_set("slot")).alias("template"))
-    return stored(references.join(template, "host", "left"), "page-wrappers")
+    return stored(references.drop("pages").join(template, "host", "left"), "page-wrappers")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

@@ -80,6 +80,13 @@ def test_extraction_drops_what_pages_of_a_host_share(spark):
     assert (got[10], got[11], got[12], got[13]) == ("", "", "plain < text", "deep") and got[14].startswith("whole")
 
 
+def test_extraction_keeps_what_a_few_pages_of_a_large_host_share(spark):
+    quote = "<blockquote><p>A made-up quotation</p></blockquote>"
+    rows = [(i, f"http://host/{i}", page(i, f"<p>Text {i}</p>{quote if i < 3 else ''}")) for i in range(12)]
+    got = {r.page_id: r.text for r in extraction.main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"Text {i}" + ("\n\nA made-up quotation" if i < 3 else "") for i in range(12)}
+
+
 @pytest.mark.parametrize(
     "html",
     [
