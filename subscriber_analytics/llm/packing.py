@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 from collections.abc import Iterator
 
@@ -29,12 +30,17 @@ SCHEMA = (
 
 
 def load_encoding(path: str):
-    """The byte-level vocabulary at ``path``: a token in base 64 and its id on each line."""
+    """The byte-level vocabulary at ``path``: a token in base 64 and its id on each line.
+
+    Tokens added to it, such as an end-of-text mark, are in the JSON file of the same name.
+    """
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as published:
+        added = {token["content"]: token["id"] for token in json.load(published)["added_tokens"]}
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def balance(lengths: list[int], windows: int) -> list[list[int]]:
@@ -132,7 +138,7 @@ def pack_documents(
         group, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoding.encode_ordinary(text.as_py() or "")
+                ids = encoding.encode(text.as_py() or "", allowed_special="all")
                 ids.append(end_token)
                 group.append((doc_id, np.array(ids, "<u4")))
                 held += len(ids)

@@ -30,14 +30,14 @@ def test_archive_round_trip(spark, scratch):
     assert {r.frame_offset for r in index.filter(f"bundle = '{index.first().bundle}'").collect()} == {at for at, _, _ in frames}
 
 
-def test_token_ids_match_the_published_vocabulary():
+def test_token_ids_match_the_published_vocabulary(docs):
     from tokenizers import Tokenizer
 
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    other.encode_special_tokens = True
-    texts = ["", " ", "\n\n a  b\t\n", "don't we'LL 12³ ½x", "naïve — 你好 🙂‍", "<|endoftext|>", "a" * 300, "x \x1c\x85 y  "]
-    encoding = packing.load_encoding(VOCABULARY)
-    assert [encoding.encode_ordinary(t) for t in texts] == [other.encode(t, add_special_tokens=False).ids for t in texts]
+    texts = ["", " ", "\n\n a  b\t\n", "don't we'LL 12³ ½x", "naïve — 你好 🙂‍", "<|endoftext|>", "a <|endoftext|>\n<|endoftext|>b <|endof", "a" * 300, "x \x1c\x85 y  "]
+    rows = packing.pack_documents(docs(texts), VOCABULARY, grain=1024).collect()
+    got = {r.doc_id: np.frombuffer(r.tokens, "<u4").tolist() for r in rows}
+    assert got == {i: [*other.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts, 1)}
 
 
 def test_differencing_balances_windows():
