@@ -136,13 +136,9 @@ def train(samples: list[tuple[str, str]], rounds: int = 30, rate: float = 0.1, p
 
 def training_sample(docs: DataFrame, per_language: int) -> list[tuple[str, str]]:
     """About ``per_language`` texts of each language, chosen by doc_id."""
-    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = labelled.groupBy("lang").count()
-    shares = {r["lang"]: min(1.0, per_language / r["count"]) for r in counts.orderBy(F.desc("count")).limit(500).collect()}
-    if not shares:
-        return []
-    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
-    chosen = labelled.filter(sampled("doc_id", F.coalesce(F.try_element_at(share, F.col("lang")), F.lit(0.0))))
+    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
+    shares = labelled.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("share"))
+    chosen = labelled.join(shares, "lang").filter(sampled("doc_id", F.col("share")))
     return [(r["lang"], r["text"]) for r in chosen.select("lang", "text").orderBy("lang", "doc_id").toLocalIterator()]
 
 

@@ -122,6 +122,12 @@ def test_languages_of_words_and_documents(docs):
     assert 0.7 < got[2][1] < 0.9 and all(0 <= score <= 1 for _, score in got)
 
 
+def test_every_language_is_sampled(spark):
+    rows = [(i, f"text {i}", f"l{i % 600}") for i in range(1200)]
+    sample = language.training_sample(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), 5)
+    assert sorted(sample) == sorted((lang, text) for _, text, lang in rows)
+
+
 def test_forward_backward_matches_enumeration():
     rng = np.random.default_rng(1)
     scores, moves = rng.standard_normal((1, 4, 3)), rng.standard_normal((3, 3))
