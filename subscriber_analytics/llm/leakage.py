@@ -3,11 +3,13 @@
 By the q-gram lemma, a text within k edits of a passage of m characters shares at least
 m + 1 - q - q * k of its q-grams, all on diagonals at most k apart. Shared q-grams are counted
 in overlapping bands of diagonals, and only where a band reaches that bound is the passage
-aligned with the document.
+aligned with the document. Short passages are found by shorter q-grams, since edits may leave
+none of full length.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -74,15 +76,15 @@ def edit_distance(passage: str, region: str, budget: int) -> tuple[int, int, int
 
 
 class Passages:
-    """A bounded block of passages, indexed by q-gram."""
+    """A bounded block of normalised passages, indexed by q-gram."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_share: float = EDIT_SHARE):
-        self.items = [(i, t) for i, t in ((i, normalised(t)) for i, t in items) if len(t) >= Q]
+    def __init__(self, items: list[tuple[int, str]], edit_share: float = EDIT_SHARE, q: int = Q):
+        self.items, self.q = items, q
         self.budget = np.array([int(edit_share * len(t)) for _, t in self.items], np.int64)
         length = np.array([len(t) for _, t in self.items], np.int64)
         self.longest = int(length.max(initial=1))
-        self.needed = np.maximum(1, length + 1 - Q - Q * self.budget)
-        hashes = [grams(t) for _, t in self.items]
+        self.needed = np.maximum(1, length + 1 - q - q * self.budget)
+        hashes = [grams(t, q) for _, t in self.items]
         owner = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
         place = np.concatenate([np.arange(len(h)) for h in hashes]) if hashes else np.zeros(0, np.int64)
         every = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
@@ -95,7 +97,7 @@ class Passages:
         """(text, item, start, length, edits) of each place in the normalised ``texts`` that holds a passage."""
         text = SEPARATOR.join(texts)
         begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-        own = grams(text)
+        own = grams(text, self.q)
         at = np.flatnonzero(self.filter[own >> np.uint64(64 - FILTER_BITS)])
         left = np.searchsorted(self.hashes, own[at], "left")
         found = np.searchsorted(self.hashes, own[at], "right") - left
@@ -133,6 +135,16 @@ class Passages:
         return _separate(results)
 
 
+def indexed(items: list[tuple[int, str]], edit_share: float = EDIT_SHARE) -> list[Passages]:
+    """Passages of ten characters or more, by the longest q-gram that their edits can't all break."""
+    by_size = defaultdict(list)
+    for item_id, text in items:
+        passage = normalised(text)
+        if len(passage) >= Q:
+            by_size[max(1, min(Q, len(passage) // (int(edit_share * len(passage)) + 1)))].append((item_id, passage))
+    return [Passages(own, edit_share, q) for q, own in by_size.items()]
+
+
 def _separate(found: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int, int]]:
     """Neighbouring bands report the same place; keep its best alignment."""
     kept: list[tuple[int, int, int, int, int]] = []
@@ -176,12 +188,12 @@ def leaked_passages(
     for block in _blocks(benchmark, block_chars):
 
         def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            passages = Passages(block, edit_share)
+            indexes = indexed(block, edit_share)
             names = [field.split()[0] for field in SCHEMA.split(", ")]
             for batch in batches:
                 ids = batch.column(0)
                 texts = [normalised(text.as_py()) for text in batch.column(1)]
-                rows = [(ids[i].as_py(), *place) for i, *place in passages.find(texts)]
+                rows = [(ids[i].as_py(), *place) for passages in indexes for i, *place in passages.find(texts)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 

@@ -176,6 +176,17 @@ def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark, docs):
     assert leakage.leaked_passages(docs(texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_passages_are_found_with_all_edits_allowed():
+    rng = random.Random(8)
+    for length in range(10, 60):
+        passage = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(length))
+        budget = int(leakage.EDIT_SHARE * length)
+        places = {(i + 1) * length // (budget + 1) for i in range(budget)}
+        edited = "".join("#" if i in places else c for i, c in enumerate(passage))
+        found = [place for index in leakage.indexed([(1, passage)]) for place in index.find(["before " + edited + " after"])]
+        assert found == [(0, 1, 7, length, budget)]
+
+
 @pytest.mark.parametrize(
     "job", [repeats.without_repeats, lines.without_shared_lines, quality.robust_outliers, near_duplicates.near_duplicates]
 )
