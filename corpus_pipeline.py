@@ -35,17 +35,21 @@ def line_deduplication(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def near_deduplication(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """With one document of each group of near duplicates, that of the smallest doc_id.
 
-    Documents without a doc_id stay. Of rows that repeat a doc_id, one stays.
+    Documents without a doc_id stay. Rows that repeat a doc_id are compared like any others,
+    and of those that repeat its text too, one stays.
     """
-    classes = near_duplicates.near_duplicates(docs)
-    gone = classes.filter("doc_id != class_id").select("doc_id")
-    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    repeated = frames.stored(
-        docs.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count("*").alias("_n")).filter("_n > 1"), "repeated-ids"
-    )
-    marked = kept.join(repeated, "doc_id", "left")
-    once = marked.filter("_n is not null").withColumn(
-        "_place", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last()))
+    keyed = _keyed(docs)
+    named = keyed.filter(F.col("doc_id").isNotNull())
+    classes = near_duplicates.near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"))
+    alike = classes.filter("class_size > 1").select(F.col("doc_id").alias("_row"), "class_id")
+    alike = frames.stored(alike.join(named.select("_row", "doc_id"), "_row"), "alike-rows")
+    first = alike.groupBy("class_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    gone = frames.stored(alike.select("_row").join(first, "_row", "left_anti"), "rows-to-drop")
+    kept = keyed.join(gone, "_row", "left_anti")
+    repeated = frames.stored(named.groupBy("_row").agg(F.count("*").alias("_n")).filter("_n > 1"), "repeated-rows")
+    marked = kept.join(repeated, "_row", "left")
+    once = marked.filter("_n is not null and doc_id is not null").withColumn(
+        "_place", F.row_number().over(Window.partitionBy("_row").orderBy("doc_id"))
     )
     return marked.filter("_n is null").select(docs.columns).unionByName(once.filter("_place = 1").select(docs.columns))
 

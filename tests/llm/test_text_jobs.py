@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from subscriber_analytics.llm import leakage, lines, near_duplicates, quality, repeats, words
 
 WORDS = re.compile("[^\x20\x09-\x0d]+")
@@ -187,6 +188,12 @@ def test_short_passages_are_found_with_all_edits_allowed():
         assert found == [(0, 1, 7, length, budget)]
 
 
+def test_rows_that_repeat_an_id_stay_if_their_texts_differ(spark, docs):
+    texts = [(1, prose(1, 60)), (1, prose(2, 60)), (2, prose(2, 60)), (3, prose(3, 60)), (3, prose(3, 60)), (None, prose(3, 60)), (None, prose(3, 60))]
+    kept = corpus_pipeline.near_deduplication(spark, docs(texts), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, t) for i, t in [*texts[:2], texts[3], *texts[5:]])
+
+
 @pytest.mark.parametrize(
     "job", [repeats.without_repeats, lines.without_shared_lines, quality.robust_outliers, near_duplicates.near_duplicates]
 )
