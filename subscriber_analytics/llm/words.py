@@ -8,6 +8,7 @@ without a Python loop over words. The same holds for windows of words.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -76,6 +77,16 @@ def _pieces(texts: Sequence[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
         yield owners, parts
 
 
+def slices(text: bytes, boundary: re.Pattern[bytes]) -> Iterator[bytes]:
+    """``text`` in pieces of about SLICE_BYTES, each but the first beginning with a ``boundary``."""
+    at = 0
+    while at < len(text):
+        found = boundary.search(text, at + SLICE_BYTES)
+        end = found.start() if found else len(text)
+        yield text[at:end] if at or found else text
+        at = end
+
+
 def hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of all texts in order, and each text's number of words."""
     hashes = [np.zeros(0, np.uint64)]
