@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.columns import is_value
-from .plans import billing, churn, customers, integrity, ledger, load, network, promotions, referential, support, usage
+from .plans import billing, churn, customers, integrity, ledger, load, network, promotions, referential, settlement, support, usage
 from .session import new_run_folder
 from .sources.tables import Tables
 
@@ -26,6 +26,10 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 # Billing and payments
 
 
+def payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    return settlement.payment_allocation(_t(spark, folder))
+
+
 def revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return billing.revenue_by_city(_t(spark, folder))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import as_total, final_amount, is_value, month_of
 from ..operators.names import customer_ids, customer_names, fold_names
+from ..operators.running import running_total, stretch_of
 from ..sources.tables import Tables
 from .common import bills_with_final, completed_payments
 
@@ -485,13 +486,10 @@ def customer_account_statement(t: Tables) -> DataFrame:
             (-F.col("amount_paid")).cast("decimal(11,2)").alias("amount"),
         )
     )
-    # A customer has a few bills a month, so one customer's entries fit a task.
-    so_far = (
-        Window.partitionBy("customer_id")
-        .orderBy(F.col("entry_date").asc_nulls_last(), "entry_type", "entry_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return entries.withColumn("balance", F.sum("amount").over(so_far).cast("decimal(21,2)"))
+    # Ids only follow the dates, so entries of one date form one stretch.
+    order = [F.col("entry_date").asc_nulls_last(), "entry_type", "entry_id"]
+    balanced = running_total(entries, "customer_id", stretch_of(F.col("entry_date"), F.lit(0)), order, "amount", "balance")
+    return balanced.select(*entries.columns, F.col("balance").cast("decimal(21,2)").alias("balance"))
 
 
 CUSTOMER_ACCOUNT_STATEMENT_SQL = """

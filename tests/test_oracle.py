@@ -50,6 +50,7 @@ CASES = [
     ("usage", "usage_outside_subscription_dates"),
     ("usage", "usage_sessions"),
     ("billing", "customer_account_statement"),
+    ("settlement", "payment_allocation"),
     ("customers", "customer_history"),
     ("network", "home_to_element_traffic"),
     ("usage", "unbilled_usage"),
