@@ -12,6 +12,8 @@ earlier. A target belongs to one checkpoint: a stream with another one is refuse
 * ``hourly_usage_by_type_stream`` groups by event-time hour with a watermark that
   allows the declared lateness; it runs in update mode and readers take, per window
   and type, the row of the latest batch that changed it.
+* ``failure_then_ticket_stream`` joins two streams, each of which may arrive first.
+* ``allowance_alerts_stream`` keeps monthly totals and writes a row once, when it passes its limit.
 * ``usage_dedup_stream`` appends each usage_id once to a Parquet table through the
   file sink, whose own log makes the output exactly-once.
 
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.columns import as_total, hour_of, month_of, norm
+from ..functions.columns import as_total, hour_of, is_value, month_of, norm
 from ..plans.common import usage_sums
 from ..schema import TABLES
 from ..sources.runlog import RunLog
@@ -65,11 +67,13 @@ class _Sink:
     """Writes every executed batch through a run log, keyed by stream and batch.
 
     The batch always runs, also when an earlier attempt committed it: only then does the
-    stream's own state advance with it.
+    stream's own state advance with it. With ``once_per``, rows whose key an earlier batch
+    wrote are left out.
     """
 
-    def __init__(self, target: str):
+    def __init__(self, target: str, once_per: list[str] | None = None):
         self.target = target
+        self.once_per = once_per
         self.stream_id: str | None = None
         self.decided = Event()
 
@@ -78,12 +82,16 @@ class _Sink:
         if self.stream_id is None:
             raise TargetInUse(self.target)
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        RunLog(batch.sparkSession, self.target).write(f"{self.stream_id}/{batch_id:020d}", {"rows": rows})
+        log = RunLog(batch.sparkSession, self.target)
+        if self.once_per:
+            earlier = log.rows("rows", rows.schema).filter(F.col("batch_id") < batch_id)
+            rows = rows.join(earlier.select(*self.once_per), self.once_per, "left_anti")
+        log.write(f"{self.stream_id}/{batch_id:020d}", {"rows": rows})
 
 
-def _start(df: DataFrame, mode: str, target: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(df: DataFrame, mode: str, target: str, checkpoint: str, available_now: bool, once_per: list[str] | None = None) -> StreamingQuery:
     earlier = RunLog(df.sparkSession, target).runs().select("run_key").limit(1).collect()
-    sink = _Sink(target)
+    sink = _Sink(target, once_per)
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -264,3 +272,125 @@ def usage_dedup_stream(
 def usage_dedup_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(TABLES["usage_data"].struct()).parquet(target)
 
+
+
+FOLLOWED_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("transaction_date", T.TimestampNTZType()),
+        T.StructField("support_id", T.LongType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+    ]
+)
+FOLLOW_UP_DAYS = 30
+
+
+def failure_then_ticket_stream(
+    spark: SparkSession,
+    ledger_dir: str,
+    support_dir: str,
+    target: str,
+    checkpoint: str,
+    lateness: str | None = None,
+    max_files: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Failed account movements and the support tickets that follow within 30 days.
+
+    A movement is written once when it arrives, and once more with each ticket that follows.
+    Whichever of the two arrives first waits in the state store. By default it waits for good,
+    so nothing is ever too late. If rows never arrive more than ``lateness`` behind the latest
+    of their stream, name it: then whoever can't meet a partner any more leaves the store.
+    """
+
+    def moments(table: str, folder: str, at: str) -> DataFrame:
+        rows = _source(spark, folder, table, max_files).withColumn(f"{at}_utc", _as_utc_instant(at))
+        return rows.withWatermark(f"{at}_utc", lateness) if lateness else rows
+
+    failed = moments("ledger", ledger_dir, "transaction_date").filter(is_value("status", "failed"))
+    # Joins of streams aren't split at run time, so a busy customer is spread over periods as
+    # long as a follow-up may take: a ticket follows movements of its own period or the last.
+    period = F.floor(F.unix_seconds("transaction_date_utc") / (FOLLOW_UP_DAYS * 86400))
+    ticket_period = F.floor(F.unix_seconds("created_at_utc") / (FOLLOW_UP_DAYS * 86400))
+    tickets = moments("customer_support", support_dir, "created_at").select(
+        F.col("customer_id").alias("ticket_customer"), "support_id", "created_at", "created_at_utc",
+        F.explode(F.array(ticket_period, ticket_period - 1)).alias("ticket_period"),
+    )
+    follows = (
+        (F.col("customer_id") == F.col("ticket_customer"))
+        & (F.col("period") == F.col("ticket_period"))
+        & (F.col("created_at_utc") >= F.col("transaction_date_utc"))
+        & (F.col("created_at_utc") <= F.col("transaction_date_utc") + F.expr(f"INTERVAL {FOLLOW_UP_DAYS * 24} HOURS"))
+    )
+    columns = FOLLOWED_SCHEMA.fieldNames()
+    followed = failed.withColumn("period", period).join(tickets, follows).select(*columns)
+    alone = failed.select(*columns[:3], F.lit(None).cast("bigint").alias("support_id"), F.lit(None).cast("timestamp_ntz").alias("created_at"))
+    return _start(alone.unionByName(followed), "append", target, checkpoint, available_now)
+
+
+def failure_then_ticket_table(spark: SparkSession, target: str) -> DataFrame:
+    """Every failed movement with each ticket that followed; ticket columns are NULL if none did."""
+    rows = RunLog(spark, target).rows("rows", _with_batch_id(FOLLOWED_SCHEMA)).drop("batch_id")
+    followed = rows.filter("support_id IS NOT NULL")
+    alone = rows.filter("support_id IS NULL").join(followed.select("transaction_id"), "transaction_id", "left_anti")
+    return followed.unionByName(alone)
+
+
+ALERT_KEYS = ["subscription_id", "month", "usage_type"]
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("subscription_id", T.LongType()),
+        T.StructField("month", T.StringType()),
+        T.StructField("usage_type", T.StringType()),
+        T.StructField("allowance", T.DecimalType(20, 2)),
+    ]
+)
+
+
+def plan_allowances(subscription: DataFrame, service_plan: DataFrame) -> DataFrame:
+    """(subscription_id, usage_type, allowance) in the unit of the usage: minutes, messages, MB."""
+    allowances = F.map_from_arrays(
+        F.array(F.lit("call"), F.lit("sms"), F.lit("data")),
+        F.array(as_total("call_minutes"), as_total("sms_count"), as_total(F.col("data_limit_gb") * 1024)),
+    )
+    plans = service_plan.select("plan_id", F.explode(allowances).alias("usage_type", "allowance"))
+    return subscription.select("subscription_id", "plan_id").join(plans, "plan_id").drop("plan_id")
+
+
+def allowance_alerts_stream(
+    spark: SparkSession,
+    source_dir: str,
+    time_dim: DataFrame,
+    subscription: DataFrame,
+    service_plan: DataFrame,
+    target: str,
+    checkpoint: str,
+    max_files: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """One alert when a subscription's usage of a month and type passes its plan's allowance.
+
+    Amounts below 0 don't count, so a total never falls back below the allowance. The alert
+    goes out with the batch that holds the passing record. Totals are kept for good, as
+    records may arrive at any time.
+    """
+    usage = _source(spark, source_dir, "usage_data", max_files).dropDuplicates(["usage_id"])
+    totals = (
+        usage.filter("amount >= 0")
+        .join(time_dim.select("time_id", month_of("full_timestamp").alias("month")), "time_id")
+        .groupBy("subscription_id", "month", norm("usage_type").alias("usage_type"))
+        .agg(as_total(F.sum("amount")).alias("used"))
+    )
+    # Allowances meet the totals, not the records, so that a busy subscription is one row.
+    passed = (
+        totals.join(plan_allowances(subscription, service_plan), ["subscription_id", "usage_type"])
+        .filter("used > allowance")
+        .select(*ALERT_SCHEMA.fieldNames())
+    )
+    return _start(passed, "update", target, checkpoint, available_now, once_per=ALERT_KEYS)
+
+
+def allowance_alerts_table(spark: SparkSession, target: str) -> DataFrame:
+    """Every alert sent."""
+    return RunLog(spark, target).rows("rows", _with_batch_id(ALERT_SCHEMA)).drop("batch_id")
