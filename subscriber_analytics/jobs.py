@@ -304,6 +304,10 @@ def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.audit_foreign_keys(_t(spark, folder))
 
 
+def audit_staff_and_network(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.audit_staff_and_network(_t(spark, folder))
+
+
 def integrity_report_all(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.integrity_report_all(_t(spark, folder), new_run_folder(spark, "integrity_findings"))
 

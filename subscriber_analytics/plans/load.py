@@ -120,6 +120,7 @@ def post_ledger_batch(
     as_of: datetime | str | None = None,
     reject: Column | None = None,
     order_col: str = "batch_seq",
+    confirm_customer: int | None = None,
 ) -> DataFrame:
     """Post a batch of account movements as one all-or-nothing append.
 
@@ -129,6 +130,9 @@ def post_ledger_batch(
     committed under ``batch_key``; a rerun of a committed key posts nothing again, and a
     stopped run is invisible and simply redone. Returns the posted ledger: stored rows
     plus every committed batch.
+
+    With ``confirm_customer``, that customer's ledger is read back after the posting and kept
+    as its confirmation; see ``posting_confirmation``.
     """
     log = RunLog(stored.sparkSession, log_path)
     if log.committed_run(batch_key) is None:
@@ -144,9 +148,21 @@ def post_ledger_batch(
                 "rejected": numbered.filter(F.col("_rejected")).select(*LEDGER_COLUMNS, order_col),
             },
         )
+    if confirm_customer is not None and log.committed_run(_confirmation_key(batch_key)) is None:
+        log.write(_confirmation_key(batch_key), {"confirmation": posted_customer_ledger(stored, log_path, confirm_customer)})
     return posted_ledger(stored, log_path)
 
 
+def _confirmation_key(batch_key: str) -> str:
+    return f"{batch_key}/confirmation"
+
+
+def posting_confirmation(spark: SparkSession, log_path: str, batch_key: str) -> DataFrame:
+    """The ledger of the confirmed customer as it stood after the posting, newest first."""
+    rows = RunLog(spark, log_path).rows("confirmation", TABLES["ledger"].struct(), _confirmation_key(batch_key))
+    return rows.orderBy(F.col("transaction_date").desc_nulls_last())
+
+
 def _with_defaults(batch: DataFrame, as_of: datetime | str) -> DataFrame:
     """Fill an omitted transaction_date with the load time, keeping the order column."""
     if "transaction_date" in batch.columns:

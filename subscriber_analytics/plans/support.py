@@ -106,7 +106,7 @@ FROM customer_support GROUP BY 1, 2
 
 
 def tickets_by_employee(t: Tables) -> DataFrame:
-    """Tickets per employee name, role and ticket status, ordered by name then status.
+    """Tickets per employee name, role and ticket status, ordered by name, status and role.
 
     Employees whose names are equal but for case merge if they share a role. Tickets of
     unknown employees are left out. Statuses sort in their declared order: open, closed,
@@ -121,6 +121,6 @@ def tickets_by_employee(t: Tables) -> DataFrame:
         tickets.join(staff, "employee_id")
         .groupBy("name_key", "role", "status")
         .agg(F.min("full_name").alias("employee_name"), F.sum("ticket_count").cast("bigint").alias("ticket_count"))
+        .orderBy("name_key", order, "status", "role")
         .select("employee_name", "role", "status", "ticket_count")
-        .orderBy("employee_name", "role", order, "status")
     )

@@ -338,6 +338,14 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("customer_support", "customer_id", "customer_profile", "customer_id", on_update="cascade"),
 )
 
+# References of and to staff and network elements, which are delivered apart from the base tables.
+STAFF_AND_NETWORK_KEYS: tuple[ForeignKey, ...] = (
+    ForeignKey("network_element", "location_id", "geo_location", "location_id"),
+    ForeignKey("network_element", "employee_id", "employee", "employee_id"),
+    ForeignKey("customer_support", "employee_id", "employee", "employee_id"),
+    ForeignKey("usage_data", "network_element_id", "network_element", "network_element_id"),
+)
+
 # Value checks; NULL passes.
 CHECKS: tuple[Check, ...] = (
     Check("service_plan", "price", "price > 0"),

@@ -251,8 +251,11 @@ def test_ledger_posting_leaves_gaps_and_is_idempotent(spark, make, scratch):
          (32, "withdraw", D("30.00"), "success", "made-up", 1)],
         "batch_seq bigint, transaction_type string, amount decimal(10,2), status string, description string, customer_id bigint",
     )
-    posted = load.post_ledger_batch(stored, batch, scratch, "b1", as_of="2025-06-15 12:00:00")
-    again = load.post_ledger_batch(stored, batch, scratch, "b1", as_of="2025-06-15 12:00:00")
+    posted = load.post_ledger_batch(stored, batch, scratch, "b1", as_of="2025-06-15 12:00:00", confirm_customer=1)
+    again = load.post_ledger_batch(stored, batch, scratch, "b1", as_of="2025-06-15 12:00:00", confirm_customer=1)
+    confirmed = [(r.transaction_id, r.transaction_date) for r in load.posting_confirmation(spark, scratch, "b1").collect()]
+    assert sorted(i for i, _ in confirmed) == sorted(r.transaction_id for r in posted.collect() if r.customer_id == 1)
+    assert len(confirmed) > 1 and [at for _, at in confirmed] == sorted((at for _, at in confirmed), reverse=True)
     assert sorted(r.transaction_id for r in posted.collect()) == [5, 6, 8]
     assert again.count() == 3
     assert [r.transaction_id for r in load.rejected_ledger_rows(spark, scratch).collect()] == [7]
@@ -394,14 +397,38 @@ def test_tickets_by_employee_merges_names_and_orders_statuses(spark, make):
     def ticket(i, status, employee):
         return (i, "billing", "made up", status, at, None, None, 1, employee)
 
-    staff = [(1, "Ana Low", None, at, "support", "active"), (2, "ANA LOW", None, at, "support", "active"), (3, "Ben", None, at, "support", "active")]
-    tickets = [ticket(1, "closed", 1), ticket(2, "closed", 2), ticket(3, " Open", 2), ticket(4, "in_progress", 3), ticket(5, "open", 9)]
+    staff = [(1, "Ana Low", None, at, "support", "active"), (2, "ANA LOW", None, at, "support", "active"), (3, "Ben", None, at, "support", "active"),
+             (4, "Ana Low", None, at, "network_admin", "active")]
+    tickets = [ticket(1, "closed", 1), ticket(2, "closed", 2), ticket(3, " Open", 2), ticket(4, "in_progress", 3), ticket(5, "open", 9),
+               ticket(6, "open", 4), ticket(7, "closed", 4)]
     t = Tables(spark, None, employee=make("employee", staff), customer_support=make("customer_support", tickets))
-    got = [(r.employee_name.lower(), r.status, r.ticket_count) for r in support.tickets_by_employee(t).collect()]
-    assert got == [("ana low", "open", 1), ("ana low", "closed", 2), ("ben", "in_progress", 1)]
+    got = [(r.employee_name.lower(), r.status, r.role, r.ticket_count) for r in support.tickets_by_employee(t).collect()]
+    assert got == [
+        ("ana low", "open", "network_admin", 1), ("ana low", "open", "support", 1),
+        ("ana low", "closed", "network_admin", 1), ("ana low", "closed", "support", 2), ("ben", "in_progress", "support", 1),
+    ]
 
 
 def test_active_elements_by_city_skips_inactive_ones(spark, make):
     elements = [(1, "a", "tower", "active", 1, 1), (2, "b", "tower", "ACTIVE ", 1, 1), (3, "c", "tower", "inactive", 1, 1), (4, None, "router", "active", 9, 1)]
     t = Tables(spark, None, network_element=make("network_element", elements), geo_location=make("geo_location", [(1, "Lund", "Sweden")]))
     assert [tuple(r) for r in network.active_elements_by_city(t).collect()] == [("Lund", "tower", 2)]
+
+
+def test_audit_of_staff_and_network(spark, make):
+    at = datetime(2025, 1, 1)
+    staff = [(1, "Ana", "ana@example.org", at, "support", "active"), (2, "x" * 101, "Aná@example.org", at, "Support", "active"),
+             (3, "Ben", None, at, "support", "active"), (3, "Ben", None, at, "support", "active")]
+    elements = [(7, "a", "tower", "active", 1, 1), (8, None, "mast", "active", 2, 9)]
+    t = Tables(
+        spark, None, employee=make("employee", staff), network_element=make("network_element", elements), geo_location=make("geo_location", [(1, "Lund", "Sweden")]),
+        customer_support=make("customer_support", [(5, "billing", "made up", "open", at, None, None, 1, 4)]),
+        usage_data=make("usage_data", [use(1, "call", "1.00", 10, 1, 7), use(2, "call", "1.00", 10, 1, 6), use(2, "call", "1.00", 10, 1, 6)]),
+    )
+    got = sorted((r.table_name, r.rule, r.column_name, r.row_key) for r in integrity.audit_staff_and_network(t).collect())
+    assert got == [
+        ("customer_support", "foreign_key", "employee_id", "5"), ("employee", "domain", "role", "2"), ("employee", "length", "full_name", "2"),
+        ("employee", "required", "email", "3"), ("employee", "unique", "email", "1"), ("employee", "unique", "email", "2"),
+        ("network_element", "domain", "element_type", "8"), ("network_element", "foreign_key", "employee_id", "8"),
+        ("network_element", "foreign_key", "location_id", "8"), ("network_element", "required", "name", "8"), ("usage_data", "foreign_key", "network_element_id", "2"),
+    ]

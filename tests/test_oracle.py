@@ -64,6 +64,7 @@ CASES = [
     ("integrity", "audit_emails"),
     ("integrity", "audit_types"),
     ("integrity", "audit_foreign_keys"),
+    ("integrity", "audit_staff_and_network"),
 ]
 
 
