@@ -11,6 +11,7 @@ import hashlib
 import json
 import html as markup
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,6 +33,8 @@ ASIDE_NAMES = frozenset(
     "cookie-notice main-menu main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup page-footer related-articles "
     "related-posts search-form share-buttons site-footer site-nav site-navigation social-links social-share widget-area".split()
 )
+# Names of reader comments and of lists of them. Blog software marks each comment as an article.
+COMMENT_NAMES = frozenset("comment comments comment-body comment-content comment-item comment-list commentlist comments-area comments-section".split())
 # Elements that hold the main text. What their names or those around them say is about layout.
 MAIN_TAGS = frozenset(("html", "body", "main", "article"))
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -41,10 +44,12 @@ INLINE = frozenset(
 )
 # Elements that a new one of the same kind ends when its end tag is missing.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# Elements nested deeper are read as part of the one around them.
+# What shows that a form is wrapped around the page rather than part of it.
+PAGE_PARTS = frozenset(("main", "article", "nav", "header", "footer", "h1"))
+# Elements nested deeper become children of the last one above, in page order.
 MAX_DEPTH = 200
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|</([a-zA-Z][^\s/>]*)[^>]*(?:>|$)|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|</([a-zA-Z][^\s/>]*+)[^>]*+(?:>|$)|<([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(>|$)", re.S)
 LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -54,57 +59,123 @@ class Node:
     ``parts`` holds text and child nodes in page order.
     """
 
-    __slots__ = ("tag", "label", "parts", "aside")
+    __slots__ = ("tag", "label", "parts", "aside", "comment")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag, self.parts = tag, []
         names = " ".join(a or b or c for a, b, c in LABEL.findall(attributes)) if attributes else ""
         self.label = tag + ("." + re.sub(r"\d+", "", names) if names else "")
         # Names may be numbered, as in comment-12.
-        self.aside = tag in ASIDE_TAGS or (
-            bool(names) and tag not in MAIN_TAGS and not ASIDE_NAMES.isdisjoint(n.rstrip("0123456789-_") for n in names.lower().split())
-        )
+        plain = {n.rstrip("0123456789-_") for n in names.lower().split()}
+        self.comment = tag not in ("html", "body", "main") and not COMMENT_NAMES.isdisjoint(plain)
+        self.aside = tag in ASIDE_TAGS or self.comment or (tag not in MAIN_TAGS and not ASIDE_NAMES.isdisjoint(plain))
+
+
+class _Builder:
+    """A tree under construction: the open elements, and where new parts go."""
+
+    def __init__(self):
+        self.root = Node("root")
+        self.stack = [self.root]
+        self.open: Counter[str] = Counter()
+        # Below the depth limit: the element whose text came last, and the outermost aside.
+        self.latest: tuple[Node, Node] | None = None
+        self.hidden = 0
+        # How many open elements are comments, and how many ``reveal`` has dealt with, by cause.
+        self.comments = 0
+        self.revealed = {"form": 0, "main": 0}
+
+    def text(self, text: str) -> None:
+        if len(self.stack) <= MAX_DEPTH:
+            self.stack[-1].parts.append(text)
+        elif text and not self.hidden:
+            block = next(n for n in reversed(self.stack) if n.tag not in INLINE)
+            if not self.latest or self.latest[0] is not block or self.stack[MAX_DEPTH - 1].parts[-1] is not self.latest[1]:
+                self.latest = block, Node(block.tag)
+                self.stack[MAX_DEPTH - 1].parts.append(self.latest[1])
+            self.latest[1].parts.append(text)
+
+    def start(self, node: Node) -> None:
+        if len(self.stack) < MAX_DEPTH:
+            self.stack[-1].parts.append(node)
+        elif node.tag == "br":
+            self.text(" ")
+        if node.tag not in VOID and node.tag not in SILENT:
+            self.stack.append(node)
+            self.open[node.tag] += 1
+            self.comments += node.comment
+            if len(self.stack) > MAX_DEPTH and node.aside and not self.hidden:
+                self.hidden = len(self.stack)
+
+    def close(self, depth: int) -> None:
+        """End the open elements from ``depth`` on."""
+        self.open.subtract(n.tag for n in self.stack[depth:])
+        self.comments -= sum(n.comment for n in self.stack[depth:])
+        del self.stack[depth:]
+        self.revealed = {cause: min(n, depth) for cause, n in self.revealed.items()}
+        if len(self.stack) < self.hidden:
+            self.hidden = 0
+
+    def end(self, tag: str) -> None:
+        for depth in range(len(self.stack) - 1, 0, -1) if self.open[tag] else ():
+            if self.stack[depth].tag == tag:
+                self.close(depth)
+                break
+            # An end tag of a phrase doesn't end the block around it.
+            if tag in INLINE and self.stack[depth].tag not in INLINE:
+                break
+
+    def end_open(self, tags: set[str] | frozenset[str]) -> None:
+        """End elements of these kinds that a new block ends."""
+        for depth in range(len(self.stack) - 1, 0, -1) if any(self.open[t] for t in tags) else ():
+            if self.stack[depth].tag in tags:
+                self.close(depth)
+            elif self.stack[depth].tag not in INLINE:
+                break
+
+    def reveal(self, tag: str) -> None:
+        """Let what is around the main text count as layout, whatever its names say."""
+        if tag in PAGE_PARTS and self.open["form"]:
+            for around in self._not_yet_revealed("form"):
+                around.aside = around.aside and around.tag != "form"
+        if tag in MAIN_TAGS and not self.comments:
+            for around in self._not_yet_revealed("main"):
+                around.aside = around.aside and around.tag in ASIDE_TAGS
+        if self.hidden and not self.stack[self.hidden - 1].aside:
+            self.hidden = next((i for i, n in enumerate(self.stack[self.hidden :], self.hidden + 1) if n.aside), 0)
+
+    def _not_yet_revealed(self, cause: str) -> list[Node]:
+        start, self.revealed[cause] = self.revealed[cause], len(self.stack)
+        return self.stack[start:]
 
 
 def parse(page: str) -> Node:
     """The tree of a page. Missing end tags are inferred, and stray ones ignored."""
-    root = Node("root")
-    stack, at = [root], 0
+    tree, at, unended = _Builder(), 0, set()
     while match := TOKEN.search(page, at):
+        if match[2] and not match[4]:
+            break  # a tag that never ends is text
         if match.start() > at:
-            stack[-1].parts.append(page[at : match.start()])
+            tree.text(page[at : match.start()])
         at = match.end()
-        closed, opened = match[1], match[2]
-        if closed:
-            tag = closed.lower()
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
-                # An end tag of a phrase doesn't end the block around it.
-                if tag in INLINE and stack[depth].tag not in INLINE:
-                    break
-        elif opened:
-            tag = opened.lower()
+        if match[1]:
+            tree.end(match[1].lower())
+        elif match[2]:
+            tag = match[2].lower()
             if tag not in INLINE:
-                ended = ENDS.get(tag, frozenset(("p",)))
-                for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth].tag in ended:
-                        del stack[depth:]
-                    elif stack[depth].tag not in INLINE:
-                        break
-            if tag in MAIN_TAGS:
-                for around in stack:
-                    around.aside = around.tag in ASIDE_TAGS
+                tree.end_open(ENDS.get(tag, frozenset(("p",))))
             node = Node(tag, match[3])
-            stack[-1].parts.append(node)
+            if tag in PAGE_PARTS or tag in MAIN_TAGS:
+                if not node.comment:
+                    tree.reveal(tag)
+            tree.start(node)
             if tag in SILENT:
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+                end = None if tag in unended else re.compile(rf"</{re.escape(tag)}\s*+>", re.I).search(page, at)
+                if not end:
+                    unended.add(tag)
                 at = end.end() if end else (len(page) if tag in ("script", "style") else at)
-            elif tag not in VOID and len(stack) < MAX_DEPTH:
-                stack.append(node)
-    stack[-1].parts.append(page[at:])
-    return root
+    tree.text(page[at:])
+    return tree.root
 
 
 Shape = tuple  # (label, (shape of each child, ...)), with runs of equal siblings as one

@@ -7,7 +7,6 @@ of a code-switched text its probabilities, and the words together the document's
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,15 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .frames import read
+from .frames import read, stored
 from .vocabulary import FEATURE_BITS, WordTable, character_grams, remainder, sampled, split_words, summed, word_features
 
 CHAIN = 64
 GRAMS = (2, 3, 4)
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter; digits and other numbers, such as ½ or Ⅷ, are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 class LanguageModel:
     """Weights per feature and language, and transition scores between languages."""
 
@@ -137,15 +140,17 @@ def train(samples: list[tuple[str, str]], rounds: int = 30, rate: float = 0.1, p
 def training_sample(docs: DataFrame, per_language: int) -> list[tuple[str, str]]:
     """About ``per_language`` texts of each language, chosen by doc_id."""
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
-    shares = labelled.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("share"))
-    chosen = labelled.join(shares, "lang").filter(sampled("doc_id", F.col("share")))
-    return [(r["lang"], r["text"]) for r in chosen.select("lang", "text").orderBy("lang", "doc_id").toLocalIterator()]
+    shares = stored(labelled.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("share")), "language-shares")
+    # Only ids meet the shares; the few chosen ones are then sent to the texts.
+    chosen = stored(labelled.select("doc_id", "lang").join(shares, "lang").filter(sampled("doc_id", F.col("share"))).distinct(), "training-ids")
+    texts = labelled.join(chosen, ["doc_id", "lang"]).select("doc_id", "lang", "text")
+    return [(r["lang"], r["text"]) for r in texts.orderBy("lang", "doc_id").toLocalIterator()]
 
 
 def identify(texts: list[str | None], model: LanguageModel, table: WordTable) -> list[tuple[str, float]]:
     """Language of each text and its share of the words' probabilities."""
     found: list[tuple[str, float]] = []
-    words = [split_words(t) if t and LETTER.search(t) else [] for t in texts]
+    words = [split_words(t) if has_letter(t) else [] for t in texts]
     rows = table.look_up([w for text in words for w in text])
     counts = np.array([len(w) for w in words])
     # Each text fills chains of its own; empty places at the end speak for no language.
@@ -195,7 +200,11 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str, per_language: int = 150) -> DataFrame:
-    """The language of every document, learned from three quarters of them."""
+    """The language of every document.
+
+    The model learns from about ``per_language`` texts of each language, chosen among three
+    quarters of the documents.
+    """
     docs = read(spark, folder, "documents")
     model = train(training_sample(docs.filter(remainder("doc_id", 4) != 2), per_language))
     return label_languages(docs, model).select("doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")

@@ -4,7 +4,7 @@ By the q-gram lemma, a text within k edits of a passage of m characters shares a
 m + 1 - q - q * k of its q-grams, all on diagonals at most k apart. Shared q-grams are counted
 in overlapping bands of diagonals, and only where a band reaches that bound is the passage
 aligned with the document. Short passages are found by shorter q-grams, since edits may leave
-none of full length.
+none of full length. Those shorter than a q-gram allow no edit and must be whole words.
 """
 
 from __future__ import annotations
@@ -105,6 +105,8 @@ class Passages:
         if not len(at):
             return []
         entry = np.repeat(left - np.cumsum(found) + found, found) + np.arange(found.sum())
+        if self.longest < Q:
+            return self._whole_words(text, begins, np.repeat(at, found), self.owner[entry])
         owner, diagonal = self.owner[entry], np.repeat(at, found) - self.place[entry]
         results = []
         # Bands of 2k + 1 diagonals that start every k + 1: any k + 1 neighbours share one.
@@ -135,14 +137,28 @@ class Passages:
         return _separate(results)
 
 
+    def _whole_words(self, text: str, begins: np.ndarray, at: np.ndarray, owner: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """Places where a passage stands as such, with no letter or digit that continues its first or last word."""
+        results = []
+        for start, item in zip(at.tolist(), owner.tolist()):
+            item_id, passage = self.items[item]
+            end = start + len(passage)
+            continued = text[max(0, start - 1) : start].isalnum() and passage[0].isalnum() or text[end : end + 1].isalnum() and passage[-1].isalnum()
+            if not continued and text.startswith(passage, start):
+                owner_text = int(np.searchsorted(begins, start, "right")) - 1
+                results.append((owner_text, item_id, start - int(begins[owner_text]), len(passage), 0))
+        return results
+
+
 def indexed(items: list[tuple[int, str]], edit_share: float = EDIT_SHARE) -> list[Passages]:
-    """Passages of ten characters or more, by the longest q-gram that their edits can't all break."""
+    """Passages by the longest q-gram that their edits can't all break; those without a full one apart."""
     by_size = defaultdict(list)
     for item_id, text in items:
         passage = normalised(text)
-        if len(passage) >= Q:
-            by_size[max(1, min(Q, len(passage) // (int(edit_share * len(passage)) + 1)))].append((item_id, passage))
-    return [Passages(own, edit_share, q) for q, own in by_size.items()]
+        if passage:
+            q = max(1, min(Q, len(passage) // (int(edit_share * len(passage)) + 1)))
+            by_size[q, len(passage) < Q].append((item_id, passage))
+    return [Passages(own, edit_share, q) for (q, _), own in by_size.items()]
 
 
 def _separate(found: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int, int]]:
@@ -180,7 +196,8 @@ def leaked_passages(
     One row per place: doc_id (the ``carry`` column), item_id, start and length in the
     document's normalised text, and edits. Every document meets every passage; passages are
     sent out in blocks of about ``block_chars`` characters. Passages shorter than ten
-    characters, null and empty ones are in no document, and null and empty texts hold none.
+    characters must stand as whole words. Null and empty passages are in no document, and
+    null and empty texts hold none.
     Documents without a passage have no row.
     """
     texts = docs.select(F.col(carry).cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -11,6 +11,7 @@ import base64
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,23 +25,53 @@ from .frames import read
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits text into the stretches that merges stay within.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
+# White space as the pattern has it, and the length from which runs of it are cut out first.
+WHITE_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+LONG_RUN = 1 << 12
 SCHEMA = (
     "doc_id bigint, start bigint, length bigint, tokens binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
 
 
-def load_encoding(path: str):
+class Tokenizer:
+    """Token ids of whole texts.
+
+    The pattern would look ahead once for every character of a run of white space, and gives
+    up after a million. Long runs are therefore cut out and encoded without it, as the one
+    stretch that the pattern takes them for.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
+        import tiktoken
+
+        self.added = tuple(added)
+        self.split = tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in WHITE_RUN.finditer(text) if len(text) >= LONG_RUN else ():
+            if run.end() - run.start() < LONG_RUN:
+                continue
+            # The last character goes with what follows, but for an added token.
+            last = run.end() == len(text) or text.startswith(self.added, run.end())
+            end = run.end() if last else run.end() - 1
+            ids += self.split.encode(text[at : run.start()], allowed_special="all")
+            ids += self.unsplit.encode(text[run.start() : end])
+            at = end
+        return ids + self.split.encode(text[at:], allowed_special="all")
+
+
+def load_encoding(path: str) -> Tokenizer:
     """The byte-level vocabulary at ``path``: a token in base 64 and its id on each line.
 
     Tokens added to it, such as an end-of-text mark, are in the JSON file of the same name.
     """
-    import tiktoken
-
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as published:
         added = {token["content"]: token["id"] for token in json.load(published)["added_tokens"]}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    return Tokenizer(ranks, added)
 
 
 def balance(lengths: list[int], windows: int) -> list[list[int]]:
@@ -138,7 +169,7 @@ def pack_documents(
         group, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = encoding.encode(text.as_py() or "")
                 ids.append(end_token)
                 group.append((doc_id, np.array(ids, "<u4")))
                 held += len(ids)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -49,6 +50,20 @@ def test_differencing_balances_windows():
     assert max(totals) <= 1024 and max(totals) - min(totals) <= 2 and len(dealt) <= sum(lengths) // 1024 + 2
 
 
+def test_very_long_white_space_and_words_are_encoded(monkeypatch):
+    from tokenizers import Tokenizer
+
+    other = Tokenizer.from_file(os.path.splitext(VOCABULARY)[0] + ".json")
+    encoding = packing.load_encoding(VOCABULARY)
+    for text in (" " * 1_200_000 + "x", "x" + "\n" * 1_200_000, "ab" * 600_000):
+        assert encoding.encode(text) == other.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(packing, "LONG_RUN", 3)
+    rng = random.Random(1)
+    for _ in range(3000):
+        text = "".join(rng.choice([" ", "  ", "\n", "\t", "\xa0", "\x1c", "a", "é", "1", "!", "'s", "<|endoftext|>"]) for _ in range(12))
+        assert encoding.encode(text) == other.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_cover_every_document_once(docs):
     texts = [None, "", "one", "many words " * 3000, "one"]
     rows = packing.pack_documents(docs(texts), VOCABULARY, group_tokens=500).collect()
@@ -56,7 +71,7 @@ def test_packed_pieces_cover_every_document_once(docs):
     for i, text in enumerate(texts, 1):
         pieces = sorted((r.start, r.length, bytes(r.tokens)) for r in rows if r.doc_id == i)
         ids = np.frombuffer(b"".join(p[2] for p in pieces), "<u4").tolist()
-        assert ids == [*encoding.encode_ordinary(text or ""), 0] and pieces[0][0] == 0
+        assert ids == [*encoding.encode(text or ""), 0] and pieces[0][0] == 0
     for sequence in {r.sequence_id for r in rows}:
         at = 0
         for r in sorted((r for r in rows if r.sequence_id == sequence), key=lambda r: r.offset):
@@ -101,6 +116,32 @@ def test_names_drop_asides_but_not_what_holds_the_main_text(html):
     assert [text for _, text, _ in extraction.blocks(html, None)] == ["whole"]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<main><p>whole</p></main><ol class='comment-list'><li><article class='comment-body'><p>x</p></article></li></ol>",
+        "<div class=comments><article><p>x</p></article></div><p>whole</p>",
+        "<form action='/'><nav>x</nav><div><p>whole</p></div><select><option>x</select></form>",
+        "<form action='/'><main><p>whole</p></main></form><form><p>x</p></form>",
+        "<div>" * 300 + "<nav><b>x</b></nav><p>whole</p><div class=menu><p>x</p></div>",
+    ],
+)
+def test_comments_menus_and_forms_around_the_page(html):
+    assert [text for _, text, _ in extraction.blocks(html, None)] == ["whole"]
+
+
+def test_blocks_below_the_depth_limit_stay_apart():
+    html = "<div>" * 250 + "one <b>and</b> more<p>two<br>lines</p>three"
+    assert [text for _, text, _ in extraction.blocks(html, None)] == ["one and more", "two lines", "three"]
+
+
+@pytest.mark.parametrize("broken", ["<a", "<a '", "<b>", "<div></x>", "<b><hr>", "<button>", "</a", "<!-", "<p class='", "<article>", "<nav><main>"])
+def test_broken_pages_are_read_in_time_in_proportion(broken):
+    start = time.perf_counter()
+    extraction.blocks(broken * 50_000, None)
+    assert time.perf_counter() - start < 30
+
+
 def test_tree_matching_keeps_order():
     a = ("r", (("a", ()), ("b", (("c", ()),)), ("d", ())))
     b = ("r", (("b", (("c", ()), ("e", ()))), ("a", ()), ("d", ())))
@@ -116,7 +157,7 @@ def test_languages_of_words_and_documents(docs):
     rng, parts = random.Random(2), {"aa": ["ka", "lo", "mi", "te"], "bb": ["sch", "ein", "ung", "ver"]}
     model = language.train([(name, syllables(rng, p, 90)) for name, p in parts.items() for _ in range(30)])
     switched = syllables(rng, parts["aa"], 40) + " " + syllables(rng, parts["bb"], 10)
-    texts = [syllables(rng, parts["aa"], 30), syllables(rng, parts["bb"], 500), switched, None, "", "12 34 !", "ka"]
+    texts = [syllables(rng, parts["aa"], 30), syllables(rng, parts["bb"], 500), switched, None, "", "12 34 ! ½ ² Ⅷ", "ka"]
     got = [tuple(r)[1:] for r in language.label_languages(docs(texts), model).orderBy("doc_id").collect()]
     assert [g[0] for g in got] == ["aa", "bb", "aa", "und", "und", "und", "aa"]
     assert 0.7 < got[2][1] < 0.9 and all(0 <= score <= 1 for _, score in got)

@@ -199,3 +199,12 @@ def test_rows_that_repeat_an_id_stay_if_their_texts_differ(spark, docs):
 )
 def test_empty_tables_give_no_rows(docs, job):
     assert job(docs(["x"]).limit(0)).count() == 0
+
+
+def test_passages_shorter_than_ten_characters_must_be_whole_words(spark, docs):
+    benchmark = spark.createDataFrame([(1, "cat"), (2, "no!"), (3, "7"), (4, "a  B")], "item_id bigint, text string")
+    texts = ["Concatenate", "the CAT, a cat", "Oh no!!", "17 or 70", "x 7", "a b", "a bc"]
+    found = leakage.leaked_passages(docs(texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.length, r.edits) for r in found) == [
+        (2, 1, 4, 3, 0), (2, 1, 11, 3, 0), (3, 2, 3, 3, 0), (5, 3, 2, 1, 0), (6, 4, 0, 3, 0),
+    ]
