@@ -29,7 +29,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """With lines that at least five documents share kept in one of them only."""
-    return lines.without_shared_lines(docs).select(docs.columns)
+    # Other columns travel apart, whatever their names.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+    kept = lines.without_shared_lines(packed)
+    return kept.select("doc_id", "text", *(F.col("_others")[c].alias(c) for c in others)).select(docs.columns)
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -30,6 +30,14 @@ def payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
     return settlement.payment_allocation(_t(spark, folder))
 
 
+def promotion_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    return promotions.promotion_uplift(_t(spark, folder))
+
+
+def element_load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return network.element_load_anomalies(_t(spark, folder))
+
+
 def revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return billing.revenue_by_city(_t(spark, folder))
 

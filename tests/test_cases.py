@@ -1,6 +1,6 @@
 """Edge cases on small tables built here, including odd rows the sample data may lack."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal as D
 
 import pytest
@@ -432,3 +432,28 @@ def test_audit_of_staff_and_network(spark, make):
         ("network_element", "domain", "element_type", "8"), ("network_element", "foreign_key", "employee_id", "8"),
         ("network_element", "foreign_key", "location_id", "8"), ("network_element", "required", "name", "8"), ("usage_data", "foreign_key", "network_element_id", "2"),
     ]
+
+
+def test_load_anomalies_find_a_burst_and_an_outage(spark, make):
+    days = [datetime(2025, 1, 1, 12) + timedelta(n) for n in range(60)]
+    usual = [30 + n % 3 for n in range(60)]
+    loads = {7: [*usual[:40], 90, *usual[41:50], 0, *usual[51:]], 8: usual}
+    usage = [use(i * 100_000 + n * 1000 + k, "call", "1.00", 10, n, i) for i, own in loads.items() for n, load in enumerate(own) for k in range(load)]
+    t = Tables(spark, None, usage_data=make("usage_data", usage + usage[:500]), time_dim=make("time_dim", list(enumerate(days))))
+    got = sorted(tuple(r) for r in network.element_load_anomalies(t).collect())
+    assert got == [(7, date(2025, 2, 10), 90, 31.0), (7, date(2025, 2, 20), 0, 31.0)]
+
+
+def test_uplift_recovers_a_planted_effect(spark, make):
+    applied = date(2025, 1, 31)
+    times = make("time_dim", [(1, datetime(2025, 1, 30, 23)), (2, datetime(2025, 1, 31)), (3, datetime(2025, 4, 30, 23)), (4, datetime(2025, 5, 1))])
+    subscription = make("subscription", [(i, date(2024, 1, 1), date(2026, 1, 1), "active", 1, 1 if i < 9 else 2) for i in (1, 2, 3, 4, 9)])
+    used = {1: (10, 30, 5), 2: (8, 3, 9), 3: (12, 8, 9), 4: (70, 0, 0), 9: (10, 99, 0)}
+    usage = [use(i * 10 + at, " Data", f"{mb}.00", i, at) for i, own in used.items() for at, mb in zip((1, 2, 4), own)]
+    t = Tables(
+        spark, None, subscription=subscription, time_dim=times, usage_data=make("usage_data", usage + usage[:2]),
+        promotion=make("promotion", [(5, "made up", "", None, None, None, "active", 1)]),
+        subscription_promotion=make("subscription_promotion", [(1, 5, applied), (1, 5, date(2025, 3, 1)), (9, 5, applied), (1, 6, applied)]),
+    )
+    # Both neighbours are equally near; subscription 9 is alone on its plan.
+    assert [tuple(r) for r in promotions.promotion_uplift(t).collect()] == [(5, 1, 20.0, -4.5, 24.5)]

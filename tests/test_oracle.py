@@ -51,6 +51,8 @@ CASES = [
     ("usage", "usage_sessions"),
     ("billing", "customer_account_statement"),
     ("settlement", "payment_allocation"),
+    ("network", "element_load_anomalies"),
+    ("promotions", "promotion_uplift"),
     ("customers", "customer_history"),
     ("network", "home_to_element_traffic"),
     ("usage", "unbilled_usage"),
