@@ -26,7 +26,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits text into the stretches that merges stay within.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 # White space as the pattern has it, and the length from which runs of it are cut out first.
-WHITE_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+WHITE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+WHITE_RUN, FOUR_WHITE = re.compile(WHITE + "+"), re.compile(WHITE + "{4}")
 LONG_RUN = 1 << 12
 SCHEMA = (
     "doc_id bigint, start bigint, length bigint, tokens binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -50,7 +51,9 @@ class Tokenizer:
 
     def encode(self, text: str) -> list[int]:
         ids, at = [], 0
-        for run in WHITE_RUN.finditer(text) if len(text) >= LONG_RUN else ():
+        # Characters an eighth of a long run apart: where there is one, several in a row are white.
+        apart = text[:: max(1, LONG_RUN // 8)]
+        for run in WHITE_RUN.finditer(text) if FOUR_WHITE.search(apart) else ():
             if run.end() - run.start() < LONG_RUN:
                 continue
             # The last character goes with what follows, but for an added token.
