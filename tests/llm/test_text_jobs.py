@@ -208,3 +208,11 @@ def test_passages_shorter_than_ten_characters_must_be_whole_words(spark, docs):
     assert sorted((r.doc_id, r.item_id, r.start, r.length, r.edits) for r in found) == [
         (2, 1, 4, 3, 0), (2, 1, 11, 3, 0), (3, 2, 3, 3, 0), (5, 3, 2, 1, 0), (6, 4, 0, 3, 0),
     ]
+
+
+def test_line_deduplication_keeps_other_columns_whatever_their_names(spark):
+    line = "a made-up line of forty characters and more, shared by all"
+    rows = [(i, f"own {i}\n{line}", -i, "x") for i in range(1, 7)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_lines bigint, n_dropped string")
+    got = sorted(tuple(r) for r in corpus_pipeline.line_deduplication(spark, docs, "").collect())
+    assert got == [(i, f"own {i}" if i < 6 else text, n, x) for i, text, n, x in rows]
