@@ -8,15 +8,33 @@ Jobs that write put their output in a new folder under the cluster's shared fold
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.columns import is_value
-from .plans import billing, churn, customers, integrity, ledger, load, network, promotions, referential, settlement, support, usage
+from .plans import (
+    billing,
+    billing_run,
+    churn,
+    customers,
+    integrity,
+    ledger,
+    load,
+    network,
+    privacy,
+    promotions,
+    referential,
+    settlement,
+    support,
+    usage,
+)
 from .session import new_run_folder
 from .sources.tables import Tables
 
 AS_OF = "2025-06-15 12:00:00"
 CUSTOMER = 100000001
+BILL_MONTH = date(2025, 6, 1)
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -341,9 +359,17 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     return referential.cascade_delete(t, "subscription", request, new_run_folder(spark, "cascade_delete"))
 
 
+def erase_former_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return privacy.erase_former_customers(_t(spark, folder), new_run_folder(spark, "erasure"), AS_OF)
+
+
 # Loading
 
 
+def monthly_bill_run(spark: SparkSession, folder: str) -> DataFrame:
+    return billing_run.issue_monthly_bills(_t(spark, folder), new_run_folder(spark, "bill_run"), BILL_MONTH)
+
+
 def derive_final_amount(spark: SparkSession, folder: str) -> DataFrame:
     return load.derive_final_amount(_t(spark, folder).billing)
 
