@@ -9,9 +9,11 @@ record. Repeated payloads are stored once, and further records revisit the first
 from __future__ import annotations
 
 import hashlib
+import math
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_folder
-from .frames import read, stored
+from .frames import qualified, read, stored
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
 REVISIT_BYTES = 1000
+READ_BYTES = 64 << 20
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "bundle string, frame_offset bigint, frame_bytes bigint, record_offset bigint, record_bytes bigint"
 RECORDS = (
@@ -31,13 +35,14 @@ RECORDS = (
 )
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None) -> bytes:
-    """One WARC record; a revisit has no body and names the record it refers to."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None, at: datetime) -> bytes:
+    """One WARC record of ``at``, in UTC; a revisit has no body and names the record it refers to."""
     kind = "response" if refers_to is None else "revisit"
     lines = [
         "WARC/1.1",
         f"WARC-Type: {kind}",
         f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+        f"WARC-Date: {at:%Y-%m-%dT%H:%M:%SZ}",
         f"WARC-Payload-Digest: sha1:{digest}",
         f"X-Payload-Length: {size}",
     ]
@@ -45,7 +50,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, si
         # Line ends would end the header field.
         lines.append("WARC-Target-URI: " + url.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A"))
     if refers_to is not None:
-        lines.append(f"WARC-Refers-To: <urn:page:{refers_to}>")
+        lines += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {REVISIT_PROFILE}"]
         payload = b""
     lines += ["Content-Type: text/html; charset=utf-8", f"Content-Length: {len(payload)}", "", ""]
     return "\r\n".join(lines).encode("utf-8", "surrogatepass") + payload + b"\r\n\r\n"
@@ -132,15 +137,19 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     )
 
 
-def write_archive(pages: DataFrame, folder: str) -> DataFrame:
+def write_archive(pages: DataFrame, folder: str, captured_at: datetime | None = None) -> DataFrame:
     """Write a record for every page to bundles in ``folder``; return the record index.
 
     The payload is the page's html in UTF-8; null is empty. Of pages with equal payloads of at
     least 1000 bytes, those with the largest page_id are responses and the others revisit it.
     Smaller payloads are always stored. Pages without a page_id revisit others, and are
-    responses if none of the group has one. The index has page_id and where its record lies:
-    bundle, frame_offset, frame_bytes, and record_offset and record_bytes in the frame.
+    responses if none of the group has one. ``captured_at`` (UTC, now by default) is the date
+    of all records. The index has page_id and where its record lies: bundle, frame_offset,
+    frame_bytes, and record_offset and record_bytes in the frame. An empty table gives an
+    empty index and no bundle.
     """
+    at = captured_at or datetime.now(timezone.utc)
+    folder = qualified(pages.sparkSession, folder)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload").cast("long")})
@@ -171,7 +180,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
             for page_id, url, refers_to, body, digest, size in zip(*(column for column in batch.columns)):
                 bundle = bundle or Bundle(folder)
                 ids.append(page_id.as_py())
-                data = record(ids[-1], url.as_py(), body.as_py() or b"", digest.as_py(), size.as_py(), refers_to.as_py())
+                data = record(ids[-1], url.as_py(), body.as_py() or b"", digest.as_py(), size.as_py(), refers_to.as_py(), at)
                 entries += bundle.add(data)
                 if bundle.at >= BUNDLE_BYTES:
                     entries += bundle.flush()
@@ -193,9 +202,13 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
 def read_archive(index: DataFrame, folder: str) -> DataFrame:
     """The records that ``index`` names, with their payloads checked against their digests.
 
-    Any part of an index will do. Each frame that holds a wanted record is read once.
+    Any part of an index will do. Each frame that holds a wanted record is read once. Tasks get
+    about 64 MB of records each, since the index is far smaller than what it leads to.
     """
-    wanted = index.groupBy("bundle", "frame_offset", "frame_bytes").agg(
+    folder = qualified(index.sparkSession, folder)
+    total = index.agg(F.sum("record_bytes")).first()[0] or 0
+    dealt = index.repartition(math.ceil(total / READ_BYTES) or 1, "bundle", "frame_offset", "frame_bytes")
+    wanted = dealt.groupBy("bundle", "frame_offset", "frame_bytes").agg(
         F.collect_list(F.struct("record_offset", "record_bytes")).alias("records")
     )
 
@@ -216,7 +229,6 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page of the ``pages`` table and report the records as read back."""
     target = new_run_folder(spark, "page-archive")
-    target = target if "://" in target or target.startswith("file:") else f"file://{target}"
     return read_archive(write_archive(read(spark, folder, "pages"), target), target).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )

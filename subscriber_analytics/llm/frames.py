@@ -37,6 +37,14 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI; without a scheme it lies in the cluster's default file system."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    uri = found.getFileSystem(conf).makeQualified(found).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
 def shares(frame: DataFrame, text: str, share_bytes: int) -> int:
     """How many shares of about ``share_bytes`` the texts of ``frame`` divide into."""
     total = frame.agg(F.sum(F.octet_length(text))).first()[0] or 0

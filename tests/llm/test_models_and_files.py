@@ -3,6 +3,7 @@
 import os
 import random
 import time
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -31,6 +32,22 @@ def test_archive_round_trip(spark, scratch):
     assert {r.frame_offset for r in index.filter(f"bundle = '{index.first().bundle}'").collect()} == {at for at, _, _ in frames}
 
 
+def test_records_have_the_fields_that_the_standard_requires():
+    at = datetime(2025, 6, 1, 12, tzinfo=timezone.utc)
+    head = archives.record(2, "http://a/", b"", "00", 0, 3, at).decode().split("\r\n")
+    assert "WARC-Date: 2025-06-01T12:00:00Z" in head
+    assert "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest" in head
+    assert not any(x.startswith("WARC-Profile") for x in archives.record(3, None, b"x", "00", 1, None, at).decode().split("\r\n"))
+
+
+def test_archives_are_read_back_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(archives, "FRAME_BYTES", 2000)
+    monkeypatch.setattr(archives, "READ_BYTES", 10_000)
+    pages = spark.range(100).selectExpr("id AS page_id", "'http://a/' AS url", "repeat(id, 500) AS html")
+    got = archives.read_archive(archives.write_archive(pages, scratch), scratch)
+    assert got.rdd.getNumPartitions() > 5 and got.count() == 100
+
+
 def test_token_ids_match_the_published_vocabulary(docs):
     from tokenizers import Tokenizer
 
