@@ -1,18 +1,22 @@
 """Removing lines that many documents share, keeping each in one document.
 
 Lines travel as two 64-bit hashes with their document and position, never as text. They are
-range-partitioned by hash, document and position, so a line that millions of documents hold
-spans many partitions and each partition streams its runs in order. The result is a compressed
+range-partitioned by hash and stretch of documents, so a line that millions of documents hold
+spans many partitions. Each partition is sorted by document and position too and streams by
+once, which marks a line's first occurrence in each document. The result is a compressed
 bitmap of dropped lines per document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .frames import WHITE, read, stored, text_or_empty
 
+# Occurrences of one line are ordered together within this many consecutive doc_ids.
+STRETCH_IDS = 1 << 16
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -29,24 +33,24 @@ def dropped_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Da
     its key has ``min_chars`` code points, ``min_docs`` documents hold it, and it isn't in the
     largest doc_id that does. Null and empty texts have one empty line, which stays.
     Documents without a doc_id count as one document, the smallest. Rows that repeat a doc_id
-    share its bitmap.
+    share its bitmap. An empty table gives no rows.
     """
     held = (
         docs.select("doc_id", F.posexplode(F.transform(F.split(text_or_empty(), "\n"), line_key)).alias("line", "key"))
         .filter(F.length("key") >= min_chars)
         .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit("second"), "key").alias("h2"), "doc_id", "line")
     )
-    ordered = stored(
-        held.repartitionByRange(F.col("h1"), F.col("h2"), F.desc("doc_id"), F.col("line")).sortWithinPartitions(
-            "h1", "h2", F.desc("doc_id"), "line"
-        ),
-        "line-hashes",
-    )
-    # A document's first occurrence of a line stands for the document; hot lines are counted
-    # and their keeper is found where they lie before anything is exchanged.
-    first = ordered.groupBy("h1", "h2", "doc_id").agg(F.min("line").alias("line"))
+    keys = ["h1", "h2", "stretch"]
+    ranged = held.withColumn("stretch", F.floor(F.col("doc_id") / STRETCH_IDS)).repartitionByRange(*keys)
+    # The range keys are those of the window, so rows are neither exchanged nor sorted again.
+    run = Window.partitionBy(*keys).orderBy(F.desc("doc_id"), "line")
+    new_document = F.lag("line").over(run).isNull() | ~F.lag("doc_id").over(run).eqNullSafe(F.col("doc_id"))
+    ordered = stored(ranged.select("h1", "h2", "doc_id", "line", new_document.alias("first")), "line-hashes")
+    # First occurrences count the documents. They lie side by side, so hot lines are summed up
+    # and their keeper is found before anything is exchanged.
     shared = stored(
-        first.groupBy("h1", "h2")
+        ordered.filter("first")
+        .groupBy("h1", "h2")
         .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
         .filter(F.col("n_docs") >= min_docs)
         .select("h1", "h2", "keeper"),
