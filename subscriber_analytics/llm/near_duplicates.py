@@ -100,6 +100,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _signed(texts: DataFrame) -> DataFrame:
+    return texts.mapInArrow(_sign, "doc_id bigint, content binary, n_words bigint, bands array<bigint>")
+
+
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
     """Weighted Jaccard similarity of two shingle multisets."""
     both = np.concatenate([a, b])
@@ -196,12 +200,15 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, block_words: int =
     Texts with the same words are grouped first, and only one of them is compared with
     others. Documents without words, null texts among them, and those without a doc_id are
     in no class but their own. A repeated doc_id counts once, for the text that sorts first.
+    An empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = stored(
-        texts.filter(F.col("doc_id").isNotNull()).mapInArrow(_sign, "doc_id bigint, content binary, n_words bigint, bands array<bigint>"),
-        "signatures",
-    )
+    signed = stored(_signed(texts.filter(F.col("doc_id").isNotNull())), "signatures")
+    repeated = stored(signed.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id"), "repeated-ids")
+    if not repeated.isEmpty():
+        chosen = stored(texts.join(repeated, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "chosen-texts")
+        texts = texts.join(repeated, "doc_id", "left_anti").unionByName(chosen)
+        signed = stored(signed.join(repeated, "doc_id", "left_anti").unionByName(_signed(chosen)), "signatures")
     # Grouping by the length too makes the join below exchange this side as well, so that
     # adaptive execution may split a text with very many copies.
     first = signed.filter("n_words > 0").groupBy("content", "n_words").agg(F.min(F.struct("doc_id", "bands")).alias("first"))

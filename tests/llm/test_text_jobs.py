@@ -216,3 +216,17 @@ def test_line_deduplication_keeps_other_columns_whatever_their_names(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_lines bigint, n_dropped string")
     got = sorted(tuple(r) for r in corpus_pipeline.line_deduplication(spark, docs, "").collect())
     assert got == [(i, f"own {i}" if i < 6 else text, n, x) for i, text, n, x in rows]
+
+
+def test_a_repeated_id_does_not_join_unlike_texts(docs):
+    first, second = "a " + prose(71, 200), "b " + prose(72, 200)
+    rows = [(5, first), (5, second), (6, first + " end"), (7, second + " end"), (8, second + " close"), (9, first), (9, first)]
+    got = {r.doc_id: (r.class_id, r.class_size) for r in near_duplicates.near_duplicates(docs(rows)).collect()}
+    assert got == {5: (5, 3), 6: (5, 3), 9: (5, 3), 7: (7, 2), 8: (7, 2)}
+
+
+def test_lines_are_sorted_and_marked_in_one_exchange(docs, monkeypatch):
+    monkeypatch.setattr(lines, "STRETCH_IDS", 3)
+    line = "This line of forty characters and more is in many documents"
+    got = {r.doc_id: r.n_dropped for r in lines.without_shared_lines(docs([(i, f"{line}\n{line}") for i in [*range(20), None, None]])).collect()}
+    assert got == {i: 0 if i == 19 else 2 for i in [*range(20), None]}
