@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from .frames import WHITE, read, stored, text_or_empty
 
-# Occurrences of one line are ordered together within this many consecutive doc_ids.
-STRETCH_IDS = 1 << 16
+# Occurrences of one line are ordered together within this many consecutive doc_ids, so no task holds more of a hot line.
+STRETCH_IDS = 1 << 10
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
