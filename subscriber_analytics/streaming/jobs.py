@@ -37,11 +37,18 @@ from ..plans.common import usage_sums
 from ..schema import TABLES
 from ..sources.runlog import RunLog
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB. A batch uploads what it changed, not the whole state, and the two
+# sides of a join share one store per task instead of four.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def _source(spark: SparkSession, source_dir: str, table: str, max_files: int) -> DataFrame:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     return (
         spark.readStream.schema(TABLES[table].struct())
         .option("maxFilesPerTrigger", max_files)
