@@ -6,6 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from subscriber_analytics.plans import billing, customers, integrity, ledger, load, network, promotions, referential, support, usage
+from subscriber_analytics.plans.common import distinct_usage
 from subscriber_analytics.schema import BASE_TABLES
 from subscriber_analytics.sources.tables import Tables
 
@@ -457,3 +458,28 @@ def test_uplift_recovers_a_planted_effect(spark, make):
     )
     # Both neighbours are equally near; subscription 9 is alone on its plan.
     assert [tuple(r) for r in promotions.promotion_uplift(t).collect()] == [(5, 1, 20.0, -4.5, 24.5)]
+
+
+def test_uplift_takes_the_nearest_peers_of_all_slices(spark, make, monkeypatch):
+    applied = date(2025, 1, 31)
+    times = make("time_dim", [(1, datetime(2025, 1, 30)), (2, datetime(2025, 2, 1))])
+    subscription = make("subscription", [(i, date(2024, 1, 1), date(2026, 1, 1), "active", 1, 1) for i in range(1, 10)])
+    # Subscriptions 2 and 7 are equally near to 1 from both sides, 5 as near as 7.
+    used = {1: (10, 30), 2: (8, 3), 3: (20, 8), 4: (70, 0), 5: (12, 15), 6: (1, 1), 7: (12, 0), 8: (30, 0)}
+    usage = [use(i * 10 + at, "data", f"{mb}.00", i, at) for i, own in used.items() for at, mb in enumerate(own, 1)]
+    t = Tables(
+        spark, None, subscription=subscription, time_dim=times, usage_data=make("usage_data", usage),
+        promotion=make("promotion", [(5, "made up", "", None, None, None, "active", 1)]),
+        subscription_promotion=make("subscription_promotion", [(1, 5, applied)]),
+    )
+    monkeypatch.setattr(promotions, "ROWS_TOGETHER", 3)
+    [row] = promotions.promotion_uplift(t).collect()
+    assert (row.applications, row.mean_change) == (1, 20.0)
+    assert row.peer_change == pytest.approx((-5 + 3 - 12) / 3)
+
+
+def test_replays_are_removed_in_as_many_tasks_as_configured(spark, make):
+    usage = make("usage_data", [use(i % 90, "data", "1.00", i % 90, 1) for i in range(180)])
+    kept = distinct_usage(usage, "subscription_id")
+    assert kept.count() == 90
+    assert kept.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
