@@ -99,3 +99,17 @@ def test_posted_ledger_of_one_customer_is_newest_first(spark, make, scratch):
     load.post_ledger_batch(stored, batch, scratch, "january")
     got = load.posted_customer_ledger(stored, scratch, 1).collect()
     assert [(r.transaction_id, r.amount) for r in got] == [(3, Decimal(7)), (5, Decimal(6)), (1, Decimal(5))]
+
+
+def test_behaviour_at_several_moments_comes_from_one_pass(spark):
+    days = [(10, date(2025, 1, 1), 2), (10, date(2025, 3, 2), 1), (11, date(2025, 1, 31), 4), (12, date(2025, 3, 5), 1)]
+    daily = spark.createDataFrame(days, "subscription_id bigint, day date, records bigint")
+    subscriptions = spark.createDataFrame([(n, date(2025, 1, 1), date(2025, 12, 31)) for n in (10, 11, 12)], "subscription_id bigint, start_date date, end_date date")
+    known = churn._behaviour(daily, subscriptions, [date(2025, 2, 1), date(2025, 3, 3)])
+    rows = known.select("subscription_id", "moment", "silent", "silent_days", "active_days", "records_7", "records_90").collect()
+    assert sorted(tuple(r) for r in rows) == [
+        (10, date(2025, 2, 1), 0.0, 31, 1, 0, 2),
+        (10, date(2025, 3, 3), 1.0, 1, 2, 1, 3),
+        (11, date(2025, 2, 1), 1.0, 1, 1, 4, 4),
+        (11, date(2025, 3, 3), 1.0, 31, 1, 0, 4),
+    ]
