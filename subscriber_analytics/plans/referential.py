@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..schema import TABLES, edges_into
 from ..sources.tables import Tables, table_path
+from .common import configured_partitions
 
 
 class RequestRefused(Exception):
@@ -37,13 +38,14 @@ def delete_blockers(t: Tables, table: str, keys: DataFrame) -> DataFrame:
     Returns (key, child_table, child_rows), child_rows counting the child rows as stored.
     """
     key = _key(table)
-    requested = keys.select(key).distinct()
+    requested = keys.select(key).repartition(configured_partitions(keys), key).distinct()
+    # Counted before the join, so that a key with very many child rows is one row there. Spark
+    # would move a semi join in front of the count; requested keys are distinct, so an inner one does.
     parts = [
         t[fk.child]
-        .select(F.col(fk.column).alias(key))
-        .join(requested, key, "left_semi")
-        .groupBy(key)
+        .groupBy(F.col(fk.column).alias(key))
         .agg(F.count(F.lit(1)).alias("child_rows"))
+        .join(requested, key)
         .select(key, F.lit(fk.child).alias("child_table"), "child_rows")
         for fk in edges_into(table)
         if fk.on_delete == "restrict"
