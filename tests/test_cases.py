@@ -483,3 +483,13 @@ def test_replays_are_removed_in_as_many_tasks_as_configured(spark, make):
     kept = distinct_usage(usage, "subscription_id")
     assert kept.count() == 90
     assert kept.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
+def test_child_rows_are_counted_before_they_meet_the_request(spark, make):
+    t = Tables(spark, None, billing=make("billing", [bill(1, 1, D("1.00"))]), usage_data=make("usage_data", [use(i, "data", "1.00", 1, 1) for i in range(50)]))
+    found = referential.delete_blockers(t, "subscription", spark.createDataFrame([(1,), (1,), (2,)], "subscription_id bigint"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "billing", 1), (1, "usage_data", 50)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joins = [i for i, line in enumerate(plan.splitlines()) if "Join" in line]
+    counts = [i for i, line in enumerate(plan.splitlines()) if "count(" in line]
+    assert len(joins) == len(counts) == 2 and all(j < c for j, c in zip(joins, counts))
