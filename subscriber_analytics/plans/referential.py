@@ -41,11 +41,13 @@ def delete_blockers(t: Tables, table: str, keys: DataFrame) -> DataFrame:
     requested = keys.select(key).repartition(configured_partitions(keys), key).distinct()
     # Counted before the join, so that a key with very many child rows is one row there. Spark
     # would move a semi join in front of the count; requested keys are distinct, so an inner one does.
+    # Both sides hold a key once, so a hash table of the request stays small; merging them would need
+    # two more sort buffers for every child table in each task.
     parts = [
         t[fk.child]
         .groupBy(F.col(fk.column).alias(key))
         .agg(F.count(F.lit(1)).alias("child_rows"))
-        .join(requested, key)
+        .join(requested.hint("shuffle_hash"), key)
         .select(key, F.lit(fk.child).alias("child_table"), "child_rows")
         for fk in edges_into(table)
         if fk.on_delete == "restrict"

@@ -493,3 +493,11 @@ def test_child_rows_are_counted_before_they_meet_the_request(spark, make):
     joins = [i for i, line in enumerate(plan.splitlines()) if "Join" in line]
     counts = [i for i, line in enumerate(plan.splitlines()) if "count(" in line]
     assert len(joins) == len(counts) == 2 and all(j < c for j, c in zip(joins, counts))
+
+
+def test_child_rows_meet_the_request_without_being_sorted(spark, make):
+    t = Tables(spark, None, billing=make("billing", [bill(1, 1, D("1.00")), bill(2, 3, D("1.00"))]), usage_data=make("usage_data", [use(i, "data", "1.00", i % 3, 1) for i in range(9)]))
+    found = referential.delete_blockers(t, "subscription", spark.createDataFrame([(1,), (1,), (2,), (None,)], "subscription_id bigint"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "billing", 1), (1, "usage_data", 3), (2, "usage_data", 3)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
